@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickmill.functions.instants import ingest_date_text, ingest_hour_text
 from tickmill.operators.dedupe import QUOTE_KEY, TRADE_KEY, dedupe_quotes, dedupe_trades
@@ -15,6 +14,7 @@ from tickmill.session import prepare
 from tickmill.sources.bronze import (
     QUOTE_PAYLOAD,
     TRADE_PAYLOAD,
+    TRADE_WRITTEN,
     ingest_fields,
     read_bronze,
     to_bronze,
@@ -34,10 +34,6 @@ from tickmill.sources.feeds import (
 from tickmill.sources.silver import Lakehouse
 from tickmill.sources.tables import read_table
 
-# Payload schema used to read landed trades back with the maker flag as a boolean.
-TRADE_READBACK = StructType.fromDDL(
-    "symbol string, trade_id bigint, price string, quantity string, trade_time_ms bigint, is_buyer_maker boolean"
-)
 
 
 @dataclass
@@ -123,7 +119,7 @@ def land_quotes(spark: SparkSession, bodies: DataFrame, root: str) -> LandingRes
 
 def landed_trades(spark: SparkSession, root: str) -> DataFrame:
     """Trade records in Bronze, flattened: ingest folders, ingest text and payload."""
-    df = read_bronze(spark, root, "binance", TRADE_READBACK)
+    df = read_bronze(spark, root, "binance", TRADE_WRITTEN)
     return df.select("ingest_date", "ingest_hour", "ingested_at", *[F.col(f"payload.{c}").alias(c) for c in TRADE_PAYLOAD])
 
 

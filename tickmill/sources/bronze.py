@@ -9,22 +9,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tickmill.functions.instants import ingest_date_text, ingest_hour_text, iso_instant_text
 from tickmill.functions.text import strip_space
 
-# Payload members as read back from Bronze, per source.
+
+def _fields(*pairs) -> StructType:
+    return StructType([StructField(name, dtype) for name, dtype in pairs])
+
+
+_S, _L = StringType(), LongType()
+
+# Payload members as read back from Bronze, per source. The maker flag is read as text.
 PAYLOAD_SCHEMAS = {
-    "binance": StructType.fromDDL(
-        "symbol string, trade_id bigint, price string, quantity string, trade_time_ms bigint, is_buyer_maker string"
+    "binance": _fields(
+        ("symbol", _S), ("trade_id", _L), ("price", _S), ("quantity", _S), ("trade_time_ms", _L), ("is_buyer_maker", _S)
     ),
-    "alphavantage": StructType.fromDDL(
-        "symbol string, price string, volume string, latest_trading_day string, previous_close string, "
-        "change_percent string"
+    "alphavantage": _fields(
+        ("symbol", _S), ("price", _S), ("volume", _S), ("latest_trading_day", _S), ("previous_close", _S),
+        ("change_percent", _S),
     ),
 }
 
+# The same trade payload with the maker flag as written by the landing job.
+TRADE_WRITTEN = _fields(
+    ("symbol", _S), ("trade_id", _L), ("price", _S), ("quantity", _S), ("trade_time_ms", _L),
+    ("is_buyer_maker", BooleanType()),
+)
+
 # Payload columns as written by the landing jobs.
 TRADE_PAYLOAD = ["symbol", "trade_id", "price", "quantity", "trade_time_ms", "is_buyer_maker"]
 QUOTE_PAYLOAD = ["symbol", "price", "volume", "latest_trading_day", "previous_close", "change_percent"]
@@ -34,7 +47,7 @@ PARTITIONS = ["ingest_date", "ingest_hour"]
 
 def bronze_schema(source: str) -> StructType:
     """Envelope schema of one source."""
-    return StructType.fromDDL("ingested_at string, source string").add("payload", PAYLOAD_SCHEMAS[source])
+    return _fields(("ingested_at", _S), ("source", _S), ("payload", PAYLOAD_SCHEMAS[source]))
 
 
 def to_bronze(df: DataFrame, source: str, payload: list[str], ingested_at: str = "ingested_at") -> DataFrame:
@@ -74,9 +87,10 @@ def read_bronze(spark: SparkSession, root: str, source: str, payload: StructType
 
     An empty or missing source folder reads as no rows.
     """
-    schema = StructType.fromDDL("ingested_at string, source string").add("payload", payload or PAYLOAD_SCHEMAS[source])
-    for p in PARTITIONS:
-        schema = schema.add(p, "string")
+    schema = _fields(
+        ("ingested_at", _S), ("source", _S), ("payload", payload or PAYLOAD_SCHEMAS[source]),
+        *[(p, _S) for p in PARTITIONS],
+    )
     path = f"{root.rstrip('/')}/{source}"
     try:
         return spark.read.schema(schema).json(path)
