@@ -51,8 +51,18 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, datetime) and x.hour == x.minute == x.second == x.microsecond == 0:
+        return str(x.date())
+    if isinstance(x, bool):
+        return str(int(x))
+    if isinstance(x, float) and x.is_integer():
+        return str(int(x))
+    return str(x)
+
+
 def _key(row):
-    return tuple((0, "") if x is None else (1, repr(type(x).__name__ in ("int", "float")), str(x)) for x in row)
+    return tuple((0, "") if x is None else (1, _sortable(x)) for x in row)
 
 
 def _close(a, b, rel):
@@ -66,6 +76,10 @@ def _close(a, b, rel):
         return a == b or abs(a - b) <= rel * max(abs(a), abs(b), 1e-12)
     if isinstance(a, datetime) and isinstance(b, datetime):
         return a == b
+    if isinstance(a, datetime) != isinstance(b, datetime) and isinstance(a, date) and isinstance(b, date):
+        da = a.date() if isinstance(a, datetime) else a
+        db = b.date() if isinstance(b, datetime) else b
+        return da == db
     if isinstance(a, (int, bool)) and isinstance(b, (int, bool)):
         return int(a) == int(b)
     return a == b

@@ -38,8 +38,12 @@ def dedupe_quotes(quotes: DataFrame, key: list[str] = QUOTE_KEY) -> DataFrame:
 
 
 def landed_order() -> list[Column]:
-    """Arrival order of landed lines: ingest instant, then line text."""
-    return [parse_iso_instant(F.col("ingested_at")).asc_nulls_last(), F.col("line").asc_nulls_last()]
+    """Arrival order of landed lines: ingest instant, then line text, then file (a line landed twice)."""
+    return [
+        parse_iso_instant(F.col("ingested_at")).asc_nulls_last(),
+        F.col("line").asc_nulls_last(),
+        F.col("file_path").asc_nulls_last(),
+    ]
 
 
 def drop_landed_replays(lines: DataFrame, source: str, key: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ scan AS (
 kept AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY symbol, trade_id
-            ORDER BY TRY_CAST(ingested_at AS TIMESTAMPTZ) NULLS LAST, line) AS rn
+            ORDER BY TRY_CAST(ingested_at AS TIMESTAMPTZ) NULLS LAST, line, file_path) AS rn
         FROM scan WHERE symbol IS NOT NULL
     ) WHERE rn = 1
 ),
