@@ -38,9 +38,11 @@ def _norm(v):
     if isinstance(v, date):
         return v
     if isinstance(v, np.ndarray):
-        return tuple(v.tolist())
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
-        return tuple(v)
+        return tuple(_norm(x) for x in v)
     try:
         if pd.isna(v):
             return None
@@ -74,6 +76,8 @@ def _close(a, b, rel):
         except (TypeError, ValueError):
             return False
         return a == b or abs(a - b) <= rel * max(abs(a), abs(b), 1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
     if isinstance(a, datetime) and isinstance(b, datetime):
         return a == b
     if isinstance(a, datetime) != isinstance(b, datetime) and isinstance(a, date) and isinstance(b, date):
