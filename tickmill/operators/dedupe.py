@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmill.functions.instants import parse_iso_instant
-from tickmill.sources.bronze import scan_lines
+from tickmill.sources.bronze import is_json_object, scan_lines
+from tickmill.sources.parsing import evaluate_once
 
 TRADE_KEY = ["symbol", "trade_id"]
 QUOTE_KEY = ["symbol", "latest_trading_day", "price"]
@@ -64,16 +65,18 @@ def dedupe_first(lines: DataFrame) -> DataFrame:
     without one (quotes, blank or unreadable lines) are all kept. Keyless lines
     get a unique partition value, so they never pile up in one group.
     """
-    parsed = F.from_json(
-        F.col("line"), "struct<ingested_at string, payload struct<symbol string, trade_id bigint>>"
+    record = F.when(
+        is_json_object(F.col("line")),
+        F.from_json(F.col("line"), "struct<ingested_at string, payload struct<symbol string, trade_id bigint>>"),
     )
-    df = lines.select(
+    parsed = evaluate_once(lines, ["file_path", "line"], [record.alias("_record")])
+    df = parsed.select(
         "file_path",
         "line",
         F.split(F.col("file_path"), "/", 2)[0].alias("_source"),
-        parsed["ingested_at"].alias("ingested_at"),
-        parsed["payload"]["symbol"].alias("_symbol"),
-        parsed["payload"]["trade_id"].alias("_trade_id"),
+        F.col("_record.ingested_at").alias("ingested_at"),
+        F.col("_record.payload.symbol").alias("_symbol"),
+        F.col("_record.payload.trade_id").alias("_trade_id"),
     )
     keyless = F.when(F.col("_trade_id").isNull(), F.monotonically_increasing_id())
     kept = first_per_key(df, ["_source", "_symbol", "_trade_id", keyless], landed_order())

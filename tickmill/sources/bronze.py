@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from tickmill.functions.instants import ingest_date_text, ingest_hour_text, iso_instant_text
 from tickmill.functions.text import strip_space
+from tickmill.sources.parsing import evaluate_once
 
 
 def _fields(*pairs) -> StructType:
@@ -122,12 +123,16 @@ def scan_lines(lines: DataFrame, source: str, keep: tuple[str, ...] = ()) -> Dat
     NULLs; absent members are NULL; other members are ignored. Columns named
     in ``keep`` are carried along.
     """
-    parsed = F.from_json(F.col("line"), bronze_schema(source))
-    payload_cols = [parsed["payload"][f.name].alias(f.name) for f in PAYLOAD_SCHEMAS[source].fields]
-    return lines.where(F.col("file_path").startswith(f"{source}/") & ~is_blank(F.col("line"))).select(
+    lines = lines.where(F.col("file_path").startswith(f"{source}/") & ~is_blank(F.col("line")))
+    # A truncated line would otherwise yield the members read before the cut.
+    record = F.when(is_json_object(F.col("line")), F.from_json(F.col("line"), bronze_schema(source)))
+    parsed = evaluate_once(lines, list(keep), [record.alias("_record")])
+    record = F.col("_record")
+    payload_cols = [record["payload"][f.name].alias(f.name) for f in PAYLOAD_SCHEMAS[source].fields]
+    return parsed.select(
         *[F.col(k) for k in keep],
-        parsed["ingested_at"].alias("ingested_at"),
-        parsed["source"].alias("source"),
+        record["ingested_at"].alias("ingested_at"),
+        record["source"].alias("source"),
         *payload_cols,
     )
 

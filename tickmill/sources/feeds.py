@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmill.functions.text import normalise_symbol
+from tickmill.sources.parsing import evaluate_once
 
 # Members every trade event must carry; t (trade id) and T (trade time) differ only by case.
 TRADE_FIELDS = ["s", "t", "p", "q", "T", "m"]
@@ -33,6 +34,9 @@ QUOTE_STATUSES = ["ok", "malformed", "throttled", "no_quote"]
 # their JSON text. It also sidesteps the t/T clash a case-insensitive struct would hit.
 _DATA_SCHEMA = "struct<data: map<string,string>>"
 _QUOTE_SCHEMA = "struct<`Global Quote`: map<string,string>>"
+# Only the event type: the parser skips every other member without copying it,
+# which matters for order-book frames many kilobytes long.
+_EVENT_SCHEMA = "struct<data: struct<e: string>>"
 
 
 def _trade_data(value: Column) -> Column:
@@ -40,22 +44,35 @@ def _trade_data(value: Column) -> Column:
 
 
 def with_trade_status(frames: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``status`` and the parsed ``_data`` map to raw trade frames."""
-    data_df = frames.withColumn("_data", _trade_data(F.col(value)))
+    """Add ``status`` and the parsed ``_data`` map to raw trade frames.
+
+    A cheap parse finds the event type first; the full member map is built
+    only for trade events (and for the rare object without an event type),
+    and the top-level key scan runs only when there is no ``data`` object.
+    Each parse runs once per frame (see ``evaluate_once``).
+    """
+    raw = F.col(value)
+    keep = frames.columns
+    df = evaluate_once(frames, keep, [F.from_json(raw, _EVENT_SCHEMA)["data"].alias("_event")])
+    has_obj = F.col("_event").isNotNull()
+    etype = F.col("_event")["e"]
+    df = evaluate_once(
+        df,
+        keep + ["_event"],
+        [F.when(has_obj & (etype.isNull() | (etype == "trade")), _trade_data(raw)).alias("_data")],
+    )
     data = F.col("_data")
     has_all = F.forall(F.array(*[F.lit(k) for k in TRADE_FIELDS]), lambda k: F.map_contains_key(data, k))
     status = (
-        F.when(
-            data.isNotNull() & (F.size(data) > 0),
-            F.when(~F.coalesce(F.try_element_at(data, F.lit("e")) == F.lit("trade"), F.lit(False)), F.lit("not_trade"))
-            .when(~has_all, F.lit("incomplete"))
-            .otherwise(F.lit("ok")),
-        )
+        F.when(has_obj & (etype == "trade"), F.when(~has_all, F.lit("incomplete")).otherwise(F.lit("ok")))
+        .when(has_obj & etype.isNotNull(), F.lit("not_trade"))
+        .when(has_obj & (F.size(data) > 0), F.lit("not_trade"))
+        .when(has_obj, F.lit("no_data"))
         # The top-level parse is only needed to tell bad JSON from a frame without data.
-        .when(F.json_object_keys(F.col(value)).isNull(), F.lit("malformed"))
+        .when(F.json_object_keys(raw).isNull(), F.lit("malformed"))
         .otherwise(F.lit("no_data"))
     )
-    return data_df.withColumn("status", status)
+    return df.withColumn("status", status).drop("_event")
 
 
 def classify_trade_frames(frames: DataFrame) -> DataFrame:
@@ -90,10 +107,12 @@ def parse_trades(frames: DataFrame) -> DataFrame:
 
 
 def with_quote_status(bodies: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``status`` and the parsed ``_quote`` map to polled quote responses."""
-    keys = F.json_object_keys(F.col(value))
-    df = bodies.withColumn("_keys", keys).withColumn(
-        "_quote", F.from_json(F.col(value), _QUOTE_SCHEMA)["Global Quote"]
+    """Add ``status`` and the parsed ``_quote`` map to polled quote responses (each parse once)."""
+    raw = F.col(value)
+    df = evaluate_once(
+        bodies,
+        bodies.columns,
+        [F.json_object_keys(raw).alias("_keys"), F.from_json(raw, _QUOTE_SCHEMA)["Global Quote"].alias("_quote")],
     )
     quote = F.col("_quote")
     status = (
