@@ -72,9 +72,15 @@ def with_ingest_partition(records: DataFrame) -> DataFrame:
 
 
 def write_bronze(records: DataFrame, root: str, source: str) -> None:
-    """Append records of one source as UTF-8 JSON Lines; NULL members are written as null."""
+    """Append records of one source as UTF-8 JSON Lines; NULL members are written as null.
+
+    Records are rebalanced on their hour folder first, so each hour gets
+    about one file, while adaptive execution splits an unusually busy hour
+    into several rather than leaving it to one task.
+    """
     (
         with_ingest_partition(records)
+        .hint("rebalance", "ingest_date", "ingest_hour")
         .write.mode("append")
         .option("ignoreNullFields", False)
         .option("encoding", "UTF-8")

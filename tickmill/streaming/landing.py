@@ -51,12 +51,16 @@ def quote_landing_plan(bodies: DataFrame) -> DataFrame:
 def _lander(root: str, source: str, payload: list[str], key: list[str]):
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        hour = F.concat_ws(" ", ingest_date_text(F.col("ingested_at")), ingest_hour_text(F.col("ingested_at")))
-        hours = [r.h for r in batch.select(hour.alias("h")).distinct().collect()]
-        if not hours:
-            return
-        records = to_bronze(batch, source, payload)
-        write_bronze(_not_landed(records, spark, root, source, key, hours), root, source)
+        # The batch is used twice; caching it keeps the stateful plan from running twice.
+        batch.persist()
+        try:
+            hour = F.concat_ws(" ", ingest_date_text(F.col("ingested_at")), ingest_hour_text(F.col("ingested_at")))
+            hours = [r.h for r in batch.select(hour.alias("h")).distinct().collect()]
+            if hours:
+                records = to_bronze(batch, source, payload)
+                write_bronze(_not_landed(records, spark, root, source, key, hours), root, source)
+        finally:
+            batch.unpersist()
 
     return land
 
