@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmill.functions.instants import ingest_date_text, ingest_hour_text
 from tickmill.operators.dedupe import QUOTE_KEY, TRADE_KEY, dedupe_quotes, dedupe_trades
-from tickmill.session import prepare
-
+from tickmill.session import new_run_dir, prepare
 from tickmill.sources.bronze import (
     QUOTE_PAYLOAD,
     TRADE_PAYLOAD,
@@ -22,12 +21,10 @@ from tickmill.sources.bronze import (
     write_bronze,
 )
 from tickmill.sources.feeds import (
-    QUOTE_STATUSES,
-    TRADE_STATUSES,
     keep_symbols,
-    parse_ok_quotes,
-    parse_ok_trades,
     parse_trades,
+    quote_columns,
+    trade_columns,
     with_quote_status,
     with_trade_status,
 )
@@ -35,6 +32,13 @@ from tickmill.sources.silver import Lakehouse
 from tickmill.sources.tables import read_table
 
 
+def _with_trade_columns(classified: DataFrame) -> DataFrame:
+    return classified.select("status", "recv_seq", "ingested_at", *trade_columns())
+
+
+def _with_quote_columns(classified: DataFrame) -> DataFrame:
+    return classified.select("status", "poll_id", "ingested_at", *quote_columns())
+
 
 @dataclass
 class LandingResult:
@@ -43,14 +47,6 @@ class LandingResult:
     rejected: dict[str, int]
 
 
-def _status_counts(classified: DataFrame, statuses: list[str], name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    observed = classified.observe(
-        obs, *[F.count_if(F.col("status") == s).alias(s) for s in statuses], F.count(F.lit(1)).alias("_all")
-    )
-    return observed, obs
-
-
 def _batch_hours(df: DataFrame) -> list[str]:
     """Distinct ``yyyy-MM-dd HH`` ingest hours of a batch, read from its timestamp column only."""
     hours = df.select(F.concat_ws(" ", ingest_date_text(F.col("ingested_at")), ingest_hour_text(F.col("ingested_at"))).alias("h"))
@@ -79,29 +75,49 @@ def _land(spark, records: DataFrame, root: str, source: str, key: list[str], hou
     write_bronze(fresh, root, source)
 
 
-def _record_rejections(spark: SparkSession, root: str, source: str, obs: Observation) -> dict[str, int]:
-    counts = {k: int(v) for k, v in obs.get.items()}
-    rejected = {k: v for k, v in counts.items() if k not in ("ok", "_all")}
-    rows = [(source, status, n) for status, n in rejected.items()]
+def _stage(spark: SparkSession, parsed: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write parsed messages once to the shared folder and read them back.
+
+    Rejection counts and the landed records both come from this copy, so
+    no message text is parsed twice.
+    """
+    path = new_run_dir(spark, name)
+    parsed.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def _record_rejections(spark: SparkSession, staged: DataFrame, root: str, source: str) -> dict[str, int]:
+    counts = staged.where(F.col("status") != "ok").groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
+    rejected = {r.status: int(r.messages) for r in counts.collect()}
+    rows = [(source, status, n) for status, n in sorted(rejected.items())]
     spark.createDataFrame(rows, "source string, status string, messages bigint").withColumn(
         "run_at", F.current_timestamp()
     ).write.mode("append").parquet(f"{root.rstrip('/')}/_rejections")
     return rejected
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def land_trades(spark: SparkSession, frames: DataFrame, watchlist: DataFrame, root: str) -> LandingResult:
     """Validate, parse, filter to the watchlist, drop replays and append trades to Bronze.
 
-    Rejected frames are counted per status in the same pass as the write and
-    appended to ``<root>/_rejections``. Landing the same input again writes nothing.
+    Rejected frames are counted per status and appended to
+    ``<root>/_rejections``. Landing the same input again writes nothing.
     """
     prepare(spark)
     hours = _batch_hours(frames)
-    classified, obs = _status_counts(with_trade_status(frames), TRADE_STATUSES, "trade_frames")
-    survivors = dedupe_trades(keep_symbols(parse_ok_trades(classified), watchlist, "binance"))
-    records = to_bronze(survivors, "binance", TRADE_PAYLOAD)
+    classified = with_trade_status(frames)
+    staged, path = _stage(spark, _with_trade_columns(classified), "landing-trades")
+    rejected = _record_rejections(spark, staged, root, "binance")
+    ok = staged.where(F.col("status") == "ok").drop("status")
+    records = to_bronze(dedupe_trades(keep_symbols(ok, watchlist, "binance")), "binance", TRADE_PAYLOAD)
     _land(spark, records, root, "binance", TRADE_KEY, hours)
-    rejected = _record_rejections(spark, root, "binance", obs)
+    _remove(spark, path)
     return LandingResult(rejected)
 
 
@@ -109,11 +125,12 @@ def land_quotes(spark: SparkSession, bodies: DataFrame, root: str) -> LandingRes
     """Validate, parse, drop repeated quotes (first arrival wins) and append them to Bronze."""
     prepare(spark)
     hours = _batch_hours(bodies)
-    classified, obs = _status_counts(with_quote_status(bodies), QUOTE_STATUSES, "quote_bodies")
-    survivors = dedupe_quotes(parse_ok_quotes(classified))
-    records = to_bronze(survivors, "alphavantage", QUOTE_PAYLOAD)
+    staged, path = _stage(spark, _with_quote_columns(with_quote_status(bodies)), "landing-quotes")
+    rejected = _record_rejections(spark, staged, root, "alphavantage")
+    ok = staged.where(F.col("status") == "ok").drop("status")
+    records = to_bronze(dedupe_quotes(ok), "alphavantage", QUOTE_PAYLOAD)
     _land(spark, records, root, "alphavantage", QUOTE_KEY, hours)
-    rejected = _record_rejections(spark, root, "alphavantage", obs)
+    _remove(spark, path)
     return LandingResult(rejected)
 
 

@@ -94,11 +94,14 @@ def _trade_columns(data: Column) -> list[Column]:
     ]
 
 
+def trade_columns() -> list[Column]:
+    """Trade payload columns over the ``_data`` map of ``with_trade_status``."""
+    return _trade_columns(F.col("_data"))
+
+
 def parse_ok_trades(classified: DataFrame) -> DataFrame:
     """Trade payload of ``ok`` frames from the output of ``with_trade_status``."""
-    return classified.where(F.col("status") == "ok").select(
-        "recv_seq", "ingested_at", *_trade_columns(F.col("_data"))
-    )
+    return classified.where(F.col("status") == "ok").select("recv_seq", "ingested_at", *trade_columns())
 
 
 def parse_trades(frames: DataFrame) -> DataFrame:
@@ -132,14 +135,15 @@ def classify_quote_responses(bodies: DataFrame) -> DataFrame:
     return with_quote_status(bodies).select("poll_id", "requested_symbol", "ingested_at", "status")
 
 
+def quote_columns() -> list[Column]:
+    """Quote payload columns over the ``_quote`` map of ``with_quote_status``."""
+    quote = F.col("_quote")
+    return [F.try_element_at(quote, F.lit(src)).alias(dst) for src, dst in QUOTE_FIELDS]
+
+
 def parse_ok_quotes(classified: DataFrame) -> DataFrame:
     """Quote payload of ``ok`` responses from the output of ``with_quote_status``."""
-    quote = F.col("_quote")
-    return classified.where(F.col("status") == "ok").select(
-        "poll_id",
-        "ingested_at",
-        *[F.try_element_at(quote, F.lit(src)).alias(dst) for src, dst in QUOTE_FIELDS],
-    )
+    return classified.where(F.col("status") == "ok").select("poll_id", "ingested_at", *quote_columns())
 
 
 def parse_quotes(bodies: DataFrame) -> DataFrame:
