@@ -69,6 +69,7 @@ def test_quality_report_fails_exactly_three_checks(silver):
     }
     outcome = quality.run_outcome(quality.quality_report(st, "r1", datetime(2026, 3, 16))).first()
     assert outcome.run_status == "failed" and outcome.failed_gates == 2 and outcome.raised_signals == 1
+    assert outcome.checks == 19 and outcome.errored_checks == 0
 
 
 def test_collisions_and_orphans(spark, silver):

@@ -135,13 +135,23 @@ def quality_report(star: Star, run_id: str, run_at: datetime, checks: list[Check
 
 
 def run_outcome(report: DataFrame) -> DataFrame:
-    """One row per run: ``failed`` when any gate failed or errored; signals never fail a run."""
+    """One row per check run: checks logged, failed and errored gates, raised signals and the run status.
+
+    A run is ``failed`` when any gate failed or errored; a signal never fails
+    a run. A row logged twice counts once.
+    """
     gate_bad = (F.col("kind") == "gate") & (F.col("status") != "pass")
     signal_bad = (F.col("kind") == "signal") & (F.col("status") != "pass")
-    return report.groupBy("run_id", "run_at").agg(
-        F.count_if(gate_bad).alias("failed_gates"),
-        F.count_if(signal_bad).alias("raised_signals"),
-        F.when(F.count_if(gate_bad) > 0, F.lit("failed")).otherwise(F.lit("passed")).alias("run_status"),
+    return (
+        report.distinct()
+        .groupBy("run_id", "run_at")
+        .agg(
+            F.count_distinct("check_name").alias("checks"),
+            F.count_if((F.col("kind") == "gate") & (F.col("status") == "fail")).alias("failed_gates"),
+            F.count_if(F.col("status") == "error").alias("errored_checks"),
+            F.count_if(signal_bad).alias("raised_signals"),
+            F.when(F.count_if(gate_bad) > 0, F.lit("failed")).otherwise(F.lit("passed")).alias("run_status"),
+        )
     )
 
 

@@ -166,6 +166,11 @@ def failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.failed_checks(read_table(prepare(spark), data_dir, "check_log"))
 
 
+def check_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every logged check run: a failing or erroring gate fails the run, a signal never does."""
+    return quality.run_outcome(read_table(prepare(spark), data_dir, "check_log"))
+
+
 def check_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trend of check outcomes per check."""
     return quality.check_history_trend(read_table(prepare(spark), data_dir, "check_log"))
