@@ -86,17 +86,16 @@ def dedupe_first(lines: DataFrame) -> DataFrame:
 def quote_dedupe_losses(quotes: DataFrame, key: list[str] = QUOTE_KEY) -> DataFrame:
     """Quotes dropped as repeats whose volume differs from the kept quote of their key.
 
-    The kept row is the first of the key's window, so no join back is needed.
+    The kept quote of each key comes from an aggregate, combined map-side,
+    and is joined back on the key: a key repeated all weekend is then split
+    by adaptive skew handling instead of landing whole in one window task.
     """
-    w = Window.partitionBy(*key).orderBy(F.col("ingested_at").asc_nulls_last(), F.col("poll_id").asc_nulls_last())
-    ranked = quotes.select(
-        "poll_id",
-        *key,
-        "volume",
-        F.row_number().over(w).alias("_arrival"),
-        F.first("poll_id").over(w).alias("kept_poll_id"),
-        F.first("volume").over(w).alias("kept_volume"),
-    )
-    return ranked.where((F.col("_arrival") > 1) & ~F.col("volume").eqNullSafe(F.col("kept_volume"))).select(
-        "poll_id", "symbol", "latest_trading_day", "price", "volume", "kept_poll_id", "kept_volume"
+    arrival = F.struct(F.col("ingested_at"), F.col("poll_id"))
+    kept = quotes.groupBy(*[F.col(k).alias(f"_k_{k}") for k in key]).agg(
+        F.min_by(F.struct(F.col("poll_id").alias("kept_poll_id"), F.col("volume").alias("kept_volume")), arrival).alias("_kept")
     )
+    on = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key]
+    joined = quotes.join(kept, on, "inner")
+    return joined.where(
+        ~F.col("poll_id").eqNullSafe(F.col("_kept.kept_poll_id")) & ~F.col("volume").eqNullSafe(F.col("_kept.kept_volume"))
+    ).select("poll_id", "symbol", "latest_trading_day", "price", "volume", "_kept.kept_poll_id", "_kept.kept_volume")
