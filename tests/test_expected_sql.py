@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL, on the odd tables and at sf0.01."""
+"""Every job with expected SQL returns the same rows as that SQL, on the odd tables and at sf0.01."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_rows, frame_rows, spark_rows
 from tests.conftest import data_root
 from tickmill.plans import bronze, feeds, gold, landing, silver
-from tickmill.plans.reference import available, reference_sql
+from tickmill.plans.expected import available, expected_sql
 
 JOBS = {}
 for module in (bronze, feeds, gold, landing, silver):
@@ -35,11 +35,11 @@ def _scales():
 
 @pytest.mark.parametrize("data_dir", _scales(), ids=lambda p: os.path.basename(p))
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, data_dir):
+def test_job_matches_expected_sql(spark, name, data_dir):
     actual = spark_rows(JOBS[name](spark, data_dir))
-    expected = frame_rows(duckdb_rows(reference_sql(name), data_dir))
+    expected = frame_rows(duckdb_rows(expected_sql(name), data_dir))
     assert_same_rows(actual, expected, rel=REL, label=name)
 
 
-def test_every_reference_has_a_job():
+def test_every_expected_sql_has_a_job():
     assert set(available()) <= set(JOBS), set(available()) - set(JOBS)

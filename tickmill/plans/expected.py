@@ -11,11 +11,11 @@ from importlib import resources
 
 
 def available() -> list[str]:
-    """Names of jobs that have reference SQL."""
+    """Names of jobs that have expected SQL."""
     folder = resources.files("tickmill.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of one job."""
+def expected_sql(name: str) -> str:
+    """The expected SQL of one job."""
     return resources.files("tickmill.plans").joinpath("sql", f"{name}.sql").read_text()

@@ -16,6 +16,7 @@ from tickmill.sources.bronze import (
     TRADE_WRITTEN,
     ingest_fields,
     read_bronze,
+    read_bronze_hours,
     to_bronze,
     with_ingest_partition,
     write_bronze,
@@ -59,9 +60,7 @@ def _not_landed(records: DataFrame, spark: SparkSession, root: str, source: str,
     A rerun or retried batch lands its survivors in exactly the folders they
     went to before, so only those folders are read (partition pruning).
     """
-    landed = read_bronze(spark, root, source).where(
-        F.concat_ws(" ", F.col("ingest_date"), F.col("ingest_hour")).isin(hours)
-    )
+    landed = read_bronze_hours(spark, root, source, hours)
     keys = landed.select(*[F.col(f"payload.{k}").alias(f"_l_{k}") for k in key])
     cond = None
     for k in key:

@@ -107,6 +107,31 @@ def read_bronze(spark: SparkSession, root: str, source: str, payload: StructType
         raise
 
 
+def read_bronze_hours(spark: SparkSession, root: str, source: str, hours: list[str],
+                      payload: StructType | None = None) -> DataFrame:
+    """Records of one source landed in the given ``yyyy-MM-dd HH`` ingest hours.
+
+    Only the days involved are listed (a glob over their folders), and the
+    hours are pruned as partitions, so the cost follows the batch, not the log.
+    """
+    days = sorted({h.split(" ")[0] for h in hours})
+    if not days:
+        return read_bronze(spark, root, source, payload).limit(0)
+    schema = _fields(
+        ("ingested_at", _S), ("source", _S), ("payload", payload or PAYLOAD_SCHEMAS[source]),
+        *[(p, _S) for p in PARTITIONS],
+    )
+    base = f"{root.rstrip('/')}/{source}"
+    pattern = f"{base}/ingest_date={{{','.join(days)}}}"
+    try:
+        df = spark.read.schema(schema).option("basePath", base).json(pattern)
+    except Exception as err:  # none of the days has landed anything yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    return df.where(F.concat_ws(" ", F.col("ingest_date"), F.col("ingest_hour")).isin(hours))
+
+
 def is_blank(line: Column) -> Column:
     """Empty or white-space-only line."""
     return strip_space(line) == ""
