@@ -78,3 +78,16 @@ def test_late_lines_correct_their_bar(spark):
     assert any(after.get(k, 0) > v for k, v in before.items()) or len(after) > len(before)
     alone = silver.refresh_bars(lines, "binance").select("symbol", "window_start", "tick_count").collect()
     assert sorted(map(tuple, full)) == sorted(map(tuple, alone))
+
+
+def test_refresh_from_landed_bronze_files(spark):
+    data = scale_dir("sf0.001")
+    lake = Lakehouse.fresh(spark, "test-land-refresh")
+    frames, watch = read_table(spark, data, "trade_frames"), read_table(spark, data, "watchlist")
+    landing.land_trades(spark, frames, watch, lake.bronze_root)
+    lines = bronze.bronze_lines(spark, lake.bronze_root, "binance")
+    assert lines.count() == landing.landed_trades(spark, lake.bronze_root).count()
+    assert all(r.file_path.startswith("binance/") and r.file_path.endswith(".jsonl") for r in lines.limit(5).collect())
+    bars = silver.refresh_bars(lines, "binance")
+    ticks = landing.landed_trades(spark, lake.bronze_root).where(F.col("symbol").isNotNull())
+    assert bars.agg(F.sum("tick_count")).first()[0] == ticks.where(F.col("trade_time_ms").isNotNull()).count()

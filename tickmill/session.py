@@ -42,3 +42,27 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def run_token() -> str:
     """Short unique suffix for catalog names of one run."""
     return uuid.uuid4().hex[:10]
+
+
+def cluster_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Session settings the jobs are designed for on a large cluster.
+
+    Adaptive execution re-plans joins from measured sizes, coalesces small
+    shuffle partitions and splits skewed ones; streaming state lives in
+    RocksDB. ``shuffle_partitions`` is the starting point adaptive execution
+    coalesces from: size it so one partition is a few hundred megabytes at
+    the largest shuffle.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

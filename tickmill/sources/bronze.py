@@ -107,6 +107,25 @@ def read_bronze(spark: SparkSession, root: str, source: str, payload: StructType
         raise
 
 
+def bronze_lines(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """The raw lines of one source's Bronze folder as ``(file_path, line)``.
+
+    ``file_path`` is ``<source>/<YYYY-MM-DD>/<HH>.jsonl`` of the line's ingest
+    folder, the same shape as a landed-lines table, so refreshes and reports
+    run on either.
+    """
+    schema = _fields(("value", _S), *[(p, _S) for p in PARTITIONS])
+    base = f"{root.rstrip('/')}/{source}"
+    try:
+        text = spark.read.schema(schema).text(base)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], "file_path string, line string")
+        raise
+    path = F.concat(F.lit(f"{source}/"), F.col("ingest_date"), F.lit("/"), F.col("ingest_hour"), F.lit(".jsonl"))
+    return text.select(path.alias("file_path"), F.col("value").alias("line"))
+
+
 def read_bronze_hours(spark: SparkSession, root: str, source: str, hours: list[str],
                       payload: StructType | None = None) -> DataFrame:
     """Records of one source landed in the given ``yyyy-MM-dd HH`` ingest hours.
