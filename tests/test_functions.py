@@ -16,6 +16,7 @@ from tickmill.functions import (
     surrogate_key,
     timestamp_to_epoch_millis,
 )
+from tickmill.functions.keys import surrogate_key_value
 
 
 def test_parse_number(spark):
@@ -51,6 +52,8 @@ def test_surrogate_key_example(spark):
     assert rows[0].k == hashlib.md5(b"AB-2026-03-02 10:05:00+00").hexdigest()
     assert rows[1].k == hashlib.md5(b"<null>-<null>").hexdigest()
     assert rows[1].a == hashlib.md5(b"<null>").hexdigest()
+    assert surrogate_key_value("AB", "2026-03-02 10:05:00+00") == rows[0].k
+    assert surrogate_key_value(None) == rows[1].a
 
 
 def test_asset_class(spark):

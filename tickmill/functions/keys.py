@@ -6,6 +6,8 @@ DataFrame column and a published catalog view.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,12 @@ def surrogate_key(*names: str, timestamps: tuple[str, ...] = ()) -> Column:
     return F.expr(surrogate_key_sql(*names, timestamps=timestamps))
 
 
+def surrogate_key_value(*parts: str | None) -> str:
+    """The surrogate key of literal text parts, equal to what ``surrogate_key`` computes for them."""
+    text = "-".join(NULL_PART if p is None else str(p) for p in parts)
+    return hashlib.md5(text.encode("utf-8")).hexdigest()
+
+
 def dedupe_key(*cols: Column | str) -> Column:
     """Colon-joined key text; a NULL part is written as ``None`` and still takes part."""
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("None")) for c in cols]

@@ -7,17 +7,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmill.functions.keys import surrogate_key_value
 from tickmill.operators.star import Star, asset_minute_prices, price_anomalies
 
 
 def price_history(star: Star, symbol: str, start: datetime, end: datetime) -> DataFrame:
     """One asset's bars with ``start <= window_start <= end``, in time order.
 
-    The symbol and time bounds are pushed into the dimension scans, so only
-    the matching dimension rows meet the fact.
+    The symbol and time bounds are pushed into the dimension scans. Because
+    an asset key is a pure function of the symbol, the fact is also filtered
+    by the symbol's key, which reaches the fact scan itself: a fact written
+    sorted by asset skips the row groups of every other asset.
     """
+    key = surrogate_key_value(symbol)
+    narrowed = Star(star.staging, star.dim_asset, star.dim_time, star.fact.where(F.col("asset_id") == F.lit(key)))
     return (
-        asset_minute_prices(star)
+        asset_minute_prices(narrowed)
         .where((F.col("symbol") == F.lit(symbol)) & F.col("window_start").between(F.lit(start), F.lit(end)))
         .select("window_start", "avg_price", "price_volatility", "price_range_pct")
         .orderBy("window_start")

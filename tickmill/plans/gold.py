@@ -42,7 +42,9 @@ def publish_gold(spark: SparkSession, lake: Lakehouse, silver_table: str) -> Sta
     star.dim_asset(staging).write.mode("overwrite").saveAsTable(lake.gold("dim_asset"))
     star.dim_time(staging).write.mode("overwrite").saveAsTable(lake.gold("dim_time"))
     assets, times = spark.table(lake.gold("dim_asset")), spark.table(lake.gold("dim_time"))
-    star.build_fact(staging, assets, times).write.mode("overwrite").saveAsTable(lake.gold("fct_price_ticks"))
+    # Sorted within each file by asset and minute, so a lookup of one asset skips other row groups.
+    fact = star.build_fact(staging, assets, times).sortWithinPartitions("asset_id", "time_id")
+    fact.write.mode("overwrite").saveAsTable(lake.gold("fct_price_ticks"))
     return published_star(spark, lake)
 
 
