@@ -44,13 +44,14 @@ def to_bars(ticks: DataFrame, source: str, width: str = BAR_WIDTH, extra: list[C
     The aggregate is planned as partial and final hash aggregation, so only
     one row per (task, symbol, minute) crosses the shuffle, however hot a symbol is.
     """
+    measures = bar_measures(VOLUME_RULE[source])
     bars = (
         ticks.where(F.col("event_time").isNotNull())
         .groupBy(F.window("event_time", width).alias("window"), "symbol")
-        .agg(*bar_measures(VOLUME_RULE[source]), *extra)
+        .agg(*measures, *extra)
     )
-    extra_names = [c for c in bars.columns if c not in ("window", "symbol", "avg_price", "price_volatility",
-                                                       "min_price", "max_price", "total_volume", "tick_count")]
+    # Extra aggregates follow the standard measures, in the order given.
+    extra_names = bars.columns[2 + len(measures):]
     return bars.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),

@@ -15,8 +15,8 @@ from tickmill.sources.bronze import (
     TRADE_PAYLOAD,
     TRADE_WRITTEN,
     ingest_fields,
+    not_yet_landed,
     read_bronze,
-    read_bronze_hours,
     to_bronze,
     with_ingest_partition,
     write_bronze,
@@ -54,23 +54,8 @@ def _batch_hours(df: DataFrame) -> list[str]:
     return [r.h for r in hours.distinct().collect()]
 
 
-def _not_landed(records: DataFrame, spark: SparkSession, root: str, source: str, key: list[str], hours: list[str]) -> DataFrame:
-    """Records whose key is not already in Bronze within the same ingest hours.
-
-    A rerun or retried batch lands its survivors in exactly the folders they
-    went to before, so only those folders are read (partition pruning).
-    """
-    landed = read_bronze_hours(spark, root, source, hours)
-    keys = landed.select(*[F.col(f"payload.{k}").alias(f"_l_{k}") for k in key])
-    cond = None
-    for k in key:
-        c = F.col(f"payload.{k}").eqNullSafe(F.col(f"_l_{k}"))
-        cond = c if cond is None else cond & c
-    return records.join(keys, cond, "left_anti")
-
-
 def _land(spark, records: DataFrame, root: str, source: str, key: list[str], hours: list[str]) -> None:
-    fresh = _not_landed(records, spark, root, source, key, hours) if hours else records
+    fresh = not_yet_landed(records, spark, root, source, key, hours) if hours else records
     write_bronze(fresh, root, source)
 
 
@@ -184,18 +169,3 @@ def ingest_time_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     frames = read_table(spark, data_dir, "trade_frames")
     return frames.select("recv_seq", *ingest_fields(frames))
-
-
-__all__ = [
-    "LandingResult",
-    "bronze_envelope",
-    "bronze_write",
-    "ingest_time_fields",
-    "land_quote_bodies",
-    "land_quotes",
-    "land_trade_frames",
-    "land_trades",
-    "landed_quotes",
-    "landed_trades",
-    "with_ingest_partition",
-]

@@ -151,6 +151,23 @@ def read_bronze_hours(spark: SparkSession, root: str, source: str, hours: list[s
     return df.where(F.concat_ws(" ", F.col("ingest_date"), F.col("ingest_hour")).isin(hours))
 
 
+def not_yet_landed(
+    records: DataFrame, spark: SparkSession, root: str, source: str, key: list[str], hours: list[str]
+) -> DataFrame:
+    """Records whose payload key is not already in Bronze within the given ingest hours.
+
+    A rerun or retried batch lands its records in exactly the hour folders
+    they went to before, so only those folders are read.
+    """
+    landed = read_bronze_hours(spark, root, source, hours)
+    keys = landed.select(*[F.col(f"payload.{k}").alias(f"_l_{k}") for k in key])
+    cond = None
+    for k in key:
+        c = F.col(f"payload.{k}").eqNullSafe(F.col(f"_l_{k}"))
+        cond = c if cond is None else cond & c
+    return records.join(keys, cond, "left_anti")
+
+
 def is_blank(line: Column) -> Column:
     """Empty or white-space-only line."""
     return strip_space(line) == ""

@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickmill.functions.instants import ingest_date_text, ingest_hour_text
 from tickmill.operators.dedupe import QUOTE_KEY, TRADE_KEY
-from tickmill.plans.landing import _not_landed
-from tickmill.sources.bronze import QUOTE_PAYLOAD, TRADE_PAYLOAD, to_bronze, write_bronze
+from tickmill.sources.bronze import QUOTE_PAYLOAD, TRADE_PAYLOAD, not_yet_landed, to_bronze, write_bronze
 from tickmill.sources.feeds import (
     QUOTE_STATUSES,
     TRADE_STATUSES,
@@ -58,7 +57,7 @@ def _lander(root: str, source: str, payload: list[str], key: list[str]):
             hours = [r.h for r in batch.select(hour.alias("h")).distinct().collect()]
             if hours:
                 records = to_bronze(batch, source, payload)
-                write_bronze(_not_landed(records, spark, root, source, key, hours), root, source)
+                write_bronze(not_yet_landed(records, spark, root, source, key, hours), root, source)
         finally:
             batch.unpersist()
 
