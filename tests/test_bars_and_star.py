@@ -97,3 +97,14 @@ def test_failed_checks_latest_run_ties_by_run_id(spark):
     got = quality.failed_checks(audit).collect()
     assert [(r.run_id, r.check_name, r.status) for r in got] == [("c", "c1", "error")]
     assert [r.run_id for r in quality.failed_checks(audit, "a").collect()] == ["a"]
+
+
+def test_price_history_includes_bars_on_both_bounds(silver):
+    from tickmill.operators.investigate import price_history
+
+    st = star.build_star(silver)
+    start, end = datetime(2023, 11, 14, 22, 13), datetime(2023, 11, 14, 22, 14)
+    got = [r.window_start for r in price_history(st, "BTCUSDT", start, end).collect()]
+    assert got == [start, end]
+    assert price_history(st, "BTCUSDT", start, start).count() == 1
+    assert price_history(st, "NOSUCH", start, end).count() == 0
