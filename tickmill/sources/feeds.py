@@ -64,10 +64,13 @@ def with_trade_status(frames: DataFrame, value: str = "value") -> DataFrame:
     data = F.col("_data")
     has_all = F.forall(F.array(*[F.lit(k) for k in TRADE_FIELDS]), lambda k: F.map_contains_key(data, k))
     status = (
-        F.when(has_obj & (etype == "trade"), F.when(~has_all, F.lit("incomplete")).otherwise(F.lit("ok")))
-        .when(has_obj & etype.isNotNull(), F.lit("not_trade"))
-        .when(has_obj & (F.size(data) > 0), F.lit("not_trade"))
-        .when(has_obj, F.lit("no_data"))
+        F.when(
+            has_obj & (etype == "trade") & data.isNotNull(),
+            F.when(has_all, F.lit("ok")).otherwise(F.lit("incomplete")),
+        )
+        .when(has_obj & etype.isNotNull() & (etype != "trade"), F.lit("not_trade"))
+        .when(has_obj & etype.isNull() & (F.size(data) > 0), F.lit("not_trade"))
+        .when(has_obj & etype.isNull() & data.isNotNull(), F.lit("no_data"))
         # The top-level parse is only needed to tell bad JSON from a frame without data.
         .when(F.json_object_keys(raw).isNull(), F.lit("malformed"))
         .otherwise(F.lit("no_data"))
