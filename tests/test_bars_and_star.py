@@ -108,3 +108,13 @@ def test_price_history_includes_bars_on_both_bounds(silver):
     assert got == [start, end]
     assert price_history(st, "BTCUSDT", start, start).count() == 1
     assert price_history(st, "NOSUCH", start, end).count() == 0
+
+
+def test_custom_check_joins_the_report(silver):
+    st = star.build_star(silver)
+    too_few_ticks = quality.CustomCheck(
+        "min_two_ticks_fct", "fct_price_ticks", "signal", lambda s: s.fact.where(F.col("tick_count") < 2)
+    )
+    report = {r.check_name: r for r in quality.quality_report(st, "r2", datetime(2026, 3, 16), custom=[too_few_ticks]).collect()}
+    assert len(report) == 20
+    assert (report["min_two_ticks_fct"].failures, report["min_two_ticks_fct"].status) == (1, "fail")

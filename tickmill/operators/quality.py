@@ -6,6 +6,7 @@ check is a business signal: it is reported, never blocking.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -71,6 +72,16 @@ CHECKS = [
 ]
 
 
+@dataclass(frozen=True)
+class CustomCheck:
+    """A check given as a function from the star to its violating rows (none means pass)."""
+
+    name: str
+    model: str
+    kind: str  # gate or signal
+    rows: Callable[[Star], DataFrame]
+
+
 def _models(star: Star) -> dict[str, DataFrame]:
     return {
         "stg_price_ticks": star.staging,
@@ -80,7 +91,9 @@ def _models(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def check_failures(star: Star, checks: list[Check] = CHECKS, threshold: float = 10.0) -> DataFrame:
+def check_failures(
+    star: Star, checks: list[Check] = CHECKS, threshold: float = 10.0, custom: list[CustomCheck] = ()
+) -> DataFrame:
     """``check_name, failures`` for every check.
 
     All NULL counts of one table and the range signal come from a single
@@ -108,20 +121,28 @@ def check_failures(star: Star, checks: list[Check] = CHECKS, threshold: float =
         else:
             continue
         parts.append(failing.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(c.name).alias("check_name"), "failures"))
+    for c in custom:
+        counted = c.rows(star).agg(F.count(F.lit(1)).alias("failures"))
+        parts.append(counted.select(F.lit(c.name).alias("check_name"), "failures"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def quality_report(star: Star, run_id: str, run_at: datetime, checks: list[Check] = CHECKS) -> DataFrame:
-    """One audit row per check: ``run_id, run_at, check_name, model, kind, failures, status``."""
+def quality_report(
+    star: Star, run_id: str, run_at: datetime, checks: list[Check] = CHECKS, custom: list[CustomCheck] = ()
+) -> DataFrame:
+    """One audit row per check: ``run_id, run_at, check_name, model, kind, failures, status``.
+
+    ``custom`` adds checks of your own, each counted like the built-in ones.
+    """
     spark = star.fact.sparkSession
     meta = spark.createDataFrame(
-        [(c.name, c.model, c.kind) for c in checks], "check_name string, model string, kind string"
+        [(c.name, c.model, c.kind) for c in [*checks, *custom]], "check_name string, model string, kind string"
     )
     return (
-        meta.join(check_failures(star, checks), "check_name", "left")
+        meta.join(check_failures(star, checks, custom=custom), "check_name", "left")
         .select(
             F.lit(run_id).alias("run_id"),
             F.lit(run_at).cast("timestamp").alias("run_at"),
@@ -190,6 +211,7 @@ def check_history_trend(audit: DataFrame) -> DataFrame:
 __all__ = [
     "CHECKS",
     "Check",
+    "CustomCheck",
     "check_failures",
     "check_history_trend",
     "check_not_null",
