@@ -22,6 +22,7 @@ SILVER_COLUMNS = [
 
 # How each source's quantity adds up within a bar: trade sizes add, while a
 # quote's volume is already the day's running total, so the bar keeps the largest.
+# Each source's spec in ``tickmill.sources.specs`` carries its rule from here.
 VOLUME_RULE = {"binance": "sum", "alphavantage": "max"}
 
 

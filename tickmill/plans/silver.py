@@ -11,25 +11,25 @@ from tickmill.functions.instants import parse_iso_instant
 from tickmill.operators import analytics
 from tickmill.operators.bars import SILVER_COLUMNS, all_sources, to_bars
 from tickmill.operators.bars import latest_bars as _latest_bars
-from tickmill.operators.dedupe import QUOTE_KEY, TRADE_KEY, drop_landed_replays
+from tickmill.operators.dedupe import drop_landed_replays
 from tickmill.operators.ticks import to_ticks
 from tickmill.session import prepare
 from tickmill.sources import bronze
 from tickmill.sources.silver import Lakehouse, register_table, replace_source, seed_silver, sync_table
+from tickmill.sources.specs import SOURCES
 from tickmill.sources.tables import read_table
 
-REFRESH_KEYS = {"binance": TRADE_KEY, "alphavantage": QUOTE_KEY}
-
-
 def source_bars(lines: DataFrame, source: str) -> DataFrame:
     """Bars of every landed line of one source, replays included (counts what it is given)."""
-    return to_bars(to_ticks(bronze.scan_lines(lines, source), source), source)
+    spec = SOURCES[source]
+    return to_bars(spec.ticks(bronze.scan_lines(lines, source)), source)
 
 
 def refresh_bars(lines: DataFrame, source: str) -> DataFrame:
     """Bars of one source rebuilt from all its landed lines after dropping replays."""
-    kept = drop_landed_replays(lines, source, REFRESH_KEYS[source])
-    return to_bars(to_ticks(kept, source), source)
+    spec = SOURCES[source]
+    kept = drop_landed_replays(lines, source, spec.dedupe_key)
+    return to_bars(spec.ticks(kept), source)
 
 
 def refresh_silver(spark: SparkSession, table: str, lines: DataFrame, source: str) -> DataFrame:
