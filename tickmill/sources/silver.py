@@ -156,7 +156,11 @@ def replace_source(
         for f in data_cols
     )
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (source = '{source}') SELECT {select} FROM {view}")
+        # REBALANCE lets adaptive execution size the files of the partition.
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (source = '{source}') "
+            f"SELECT /*+ REBALANCE */ {select} FROM {view}"
+        )
     finally:
         spark.catalog.dropTempView(view)
     return spark.table(table)
