@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from tickmill.functions.keys import dedupe_key
 from tickmill.sources import feeds
 

@@ -92,7 +92,10 @@ def anomaly_rate_by_asset(prices: DataFrame, threshold: float = 10.0) -> DataFra
     """Share of each asset's bars flagged as anomalies."""
     return (
         prices.groupBy("symbol", "asset_class")
-        .agg(F.count(F.lit(1)).alias("bars"), F.count_if(F.col("price_range_pct") > F.lit(threshold)).alias("anomalies"))
+        .agg(
+            F.count(F.lit(1)).alias("bars"),
+            F.count_if(F.col("price_range_pct") > F.lit(threshold)).alias("anomalies"),
+        )
         .withColumn("rate", F.col("anomalies").cast("double") / F.col("bars"))
     )
 
@@ -238,7 +241,8 @@ def _same(a, b, rel: float):
 
 def silver_refresh_diff(old: DataFrame, new: DataFrame, rel: float = 1e-9) -> DataFrame:
     """Bars a refresh would add, remove or change, keyed by (symbol, window_start)."""
-    o = old.select("symbol", "window_start", *[F.col(m).alias(f"o_{m}") for m in _BAR_MEASURES]).withColumn("_o", F.lit(True))
+    o = old.select("symbol", "window_start", *[F.col(m).alias(f"o_{m}") for m in _BAR_MEASURES])
+    o = o.withColumn("_o", F.lit(True))
     n = new.select(
         F.col("symbol").alias("n_symbol"),
         F.col("window_start").alias("n_window_start"),

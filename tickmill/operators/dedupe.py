@@ -92,10 +92,13 @@ def quote_dedupe_losses(quotes: DataFrame, key: list[str] = QUOTE_KEY) -> DataFr
     """
     arrival = F.struct(F.col("ingested_at"), F.col("poll_id"))
     kept = quotes.groupBy(*[F.col(k).alias(f"_k_{k}") for k in key]).agg(
-        F.min_by(F.struct(F.col("poll_id").alias("kept_poll_id"), F.col("volume").alias("kept_volume")), arrival).alias("_kept")
+        F.min_by(
+            F.struct(F.col("poll_id").alias("kept_poll_id"), F.col("volume").alias("kept_volume")), arrival
+        ).alias("_kept")
     )
     on = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key]
     joined = quotes.join(kept, on, "inner")
     return joined.where(
-        ~F.col("poll_id").eqNullSafe(F.col("_kept.kept_poll_id")) & ~F.col("volume").eqNullSafe(F.col("_kept.kept_volume"))
+        ~F.col("poll_id").eqNullSafe(F.col("_kept.kept_poll_id"))
+        & ~F.col("volume").eqNullSafe(F.col("_kept.kept_volume"))
     ).select("poll_id", "symbol", "latest_trading_day", "price", "volume", "_kept.kept_poll_id", "_kept.kept_volume")

@@ -105,7 +105,9 @@ def diagnose(star: Star, radius_minutes: int = 30, threshold: float = 10.0) -> D
         "price_range_pct",
         "price_volatility",
         F.col("window_start").alias("_at"),
-        F.explode(F.sequence(_bucket(F.col("window_start"), seconds) - 1, _bucket(F.col("window_start"), seconds) + 1)).alias("_bucket"),
+        F.explode(
+            F.sequence(_bucket(F.col("window_start"), seconds) - 1, _bucket(F.col("window_start"), seconds) + 1)
+        ).alias("_bucket"),
     )
     bars = (
         star.fact.where(F.col("asset_id").isNotNull())

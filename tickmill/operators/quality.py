@@ -66,7 +66,9 @@ CHECKS = [
     Check("not_null_fct_asset_id", "fct_price_ticks", "gate", "not_null", "asset_id"),
     Check("not_null_fct_time_id", "fct_price_ticks", "gate", "not_null", "time_id"),
     Check("not_null_fct_avg_price", "fct_price_ticks", "gate", "not_null", "avg_price"),
-    Check("relationships_fct_asset_id", "fct_price_ticks", "gate", "relationships", "asset_id", "dim_asset", "asset_id"),
+    Check(
+        "relationships_fct_asset_id", "fct_price_ticks", "gate", "relationships", "asset_id", "dim_asset", "asset_id"
+    ),
     Check("relationships_fct_time_id", "fct_price_ticks", "gate", "relationships", "time_id", "dim_time", "time_id"),
     Check("price_range_within_bounds", "fct_price_ticks", "signal", "range", "price_range_pct"),
 ]
@@ -120,7 +122,8 @@ def check_failures(
             failing = check_relationships(df, c.column, models[c.parent], c.parent_field)
         else:
             continue
-        parts.append(failing.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(c.name).alias("check_name"), "failures"))
+        counted = failing.agg(F.count(F.lit(1)).alias("failures"))
+        parts.append(counted.select(F.lit(c.name).alias("check_name"), "failures"))
     for c in custom:
         counted = c.rows(star).agg(F.count(F.lit(1)).alias("failures"))
         parts.append(counted.select(F.lit(c.name).alias("check_name"), "failures"))

@@ -65,7 +65,9 @@ def dedupe_key(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("binance").alias("source"), F.col("recv_seq").alias("row_id"), key_text(*TRADE_KEY).alias("dedupe_key")
     )
     quotes = feeds.parse_quotes(_bodies(spark, data_dir)).select(
-        F.lit("alphavantage").alias("source"), F.col("poll_id").alias("row_id"), key_text(*QUOTE_KEY).alias("dedupe_key")
+        F.lit("alphavantage").alias("source"),
+        F.col("poll_id").alias("row_id"),
+        key_text(*QUOTE_KEY).alias("dedupe_key"),
     )
     return trades.unionByName(quotes)
 

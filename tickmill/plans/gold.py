@@ -44,7 +44,11 @@ def publish_gold(spark: SparkSession, lake: Lakehouse, silver_table: str) -> Sta
     assets, times = spark.table(lake.gold("dim_asset")), spark.table(lake.gold("dim_time"))
     # Rebalanced on the asset (a hot asset is split) and sorted by asset and minute within each
     # file, so a lookup of one asset reads few files and skips the other row groups.
-    fact = star.build_fact(staging, assets, times).hint("rebalance", "asset_id").sortWithinPartitions("asset_id", "time_id")
+    fact = (
+        star.build_fact(staging, assets, times)
+        .hint("rebalance", "asset_id")
+        .sortWithinPartitions("asset_id", "time_id")
+    )
     fact.write.mode("overwrite").saveAsTable(lake.gold("fct_price_ticks"))
     return published_star(spark, lake)
 

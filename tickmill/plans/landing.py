@@ -18,7 +18,6 @@ from tickmill.sources.bronze import (
     not_yet_landed,
     read_bronze,
     to_bronze,
-    with_ingest_partition,
     write_bronze,
 )
 from tickmill.sources.feeds import (
@@ -50,7 +49,8 @@ class LandingResult:
 
 def _batch_hours(df: DataFrame) -> list[str]:
     """Distinct ``yyyy-MM-dd HH`` ingest hours of a batch, read from its timestamp column only."""
-    hours = df.select(F.concat_ws(" ", ingest_date_text(F.col("ingested_at")), ingest_hour_text(F.col("ingested_at"))).alias("h"))
+    ts = F.col("ingested_at")
+    hours = df.select(F.concat_ws(" ", ingest_date_text(ts), ingest_hour_text(ts)).alias("h"))
     return [r.h for r in hours.distinct().collect()]
 
 
@@ -121,13 +121,15 @@ def land_quotes(spark: SparkSession, bodies: DataFrame, root: str) -> LandingRes
 def landed_trades(spark: SparkSession, root: str) -> DataFrame:
     """Trade records in Bronze, flattened: ingest folders, ingest text and payload."""
     df = read_bronze(spark, root, "binance", TRADE_WRITTEN)
-    return df.select("ingest_date", "ingest_hour", "ingested_at", *[F.col(f"payload.{c}").alias(c) for c in TRADE_PAYLOAD])
+    payload = [F.col(f"payload.{c}").alias(c) for c in TRADE_PAYLOAD]
+    return df.select("ingest_date", "ingest_hour", "ingested_at", *payload)
 
 
 def landed_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Quote records in Bronze, flattened."""
     df = read_bronze(spark, root, "alphavantage")
-    return df.select("ingest_date", "ingest_hour", "ingested_at", *[F.col(f"payload.{c}").alias(c) for c in QUOTE_PAYLOAD])
+    payload = [F.col(f"payload.{c}").alias(c) for c in QUOTE_PAYLOAD]
+    return df.select("ingest_date", "ingest_hour", "ingested_at", *payload)
 
 
 # ---- jobs over input tables -------------------------------------------------
@@ -152,7 +154,8 @@ def land_trade_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw trade feed in a fresh Bronze log and read the written records back."""
     prepare(spark)
     lake = Lakehouse.fresh(spark, "land-trades")
-    land_trades(spark, read_table(spark, data_dir, "trade_frames"), read_table(spark, data_dir, "watchlist"), lake.bronze_root)
+    frames = read_table(spark, data_dir, "trade_frames")
+    land_trades(spark, frames, read_table(spark, data_dir, "watchlist"), lake.bronze_root)
     return landed_trades(spark, lake.bronze_root)
 
 

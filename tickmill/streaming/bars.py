@@ -45,7 +45,9 @@ def trade_bar_plan(lines: DataFrame) -> DataFrame:
     return _flatten(_bars(ticks))
 
 
-def start_bar_maintenance(lines: DataFrame, changes: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def start_bar_maintenance(
+    lines: DataFrame, changes: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
     """Keep bars current: each micro-batch appends the bars it changed to a change log.
 
     Each batch writes its own ``batch_id`` folder with overwrite, so a

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def dedupe_stream(stream: DataFrame, key: list[str], horizon: str | None = None, event_time: str | None = None) -> DataFrame:
+def dedupe_stream(
+    stream: DataFrame, key: list[str], horizon: str | None = None, event_time: str | None = None
+) -> DataFrame:
     """Suppress rows whose key was seen earlier in the stream, before or after a restart.
 
     Seen keys live in the state store under the query's checkpoint, so a

@@ -81,7 +81,8 @@ def start_trade_landing(
 def start_quote_landing(bodies: DataFrame, root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Land a stream of polled quote responses in Bronze under ``root``."""
     plan = quote_landing_plan(bodies)
-    return _start(plan, _lander(root, "alphavantage", QUOTE_PAYLOAD, QUOTE_KEY), checkpoint, "land_quotes", available_now)
+    lander = _lander(root, "alphavantage", QUOTE_PAYLOAD, QUOTE_KEY)
+    return _start(plan, lander, checkpoint, "land_quotes", available_now)
 
 
 def record_rejections(spark: SparkSession, query: StreamingQuery, root: str, source: str) -> None:

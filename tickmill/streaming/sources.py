@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None
+) -> DataFrame:
     """Parquet files dropped into ``folder`` as a stream, oldest first.
 
     Only finished files should be placed there: a file source does not
