@@ -66,3 +66,28 @@ def test_trade_landing_stream_lands_each_key_once(spark):
     assert got == [("BTCUSDT", 1, "10", "10"), ("BTCUSDT", 2, "1.0", "10"), ("ETHUSDT", 1, "1.0", "10")]
     rejected = spark.read.parquet(os.path.join(root, "_rejections")).where("status = 'malformed'")
     assert rejected.agg(F.sum("messages")).first()[0] == 1
+
+
+def test_bar_change_log_compaction(spark):
+    from tickmill.streaming.bars import compact_bars, current_bars
+
+    run = tempfile.mkdtemp(prefix="tickmill-bars-")
+    changes, snaps = os.path.join(run, "changes"), os.path.join(run, "snapshots")
+    schema = (
+        "window_start timestamp, window_end timestamp, symbol string, avg_price double, price_volatility double, "
+        "min_price double, max_price double, total_volume double, tick_count bigint, source string"
+    )
+
+    def write(batch_id, rows):
+        df = spark.createDataFrame(
+            [(T0 + timedelta(minutes=m), T0 + timedelta(minutes=m + 1), s, p, None, p, p, 1.0, n, "binance")
+             for s, m, p, n in rows], schema)
+        df.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+
+    write(0, [("A", 0, 1.0, 1), ("B", 0, 2.0, 1)])
+    write(1, [("A", 0, 1.5, 2)])
+    assert compact_bars(spark, changes, snaps) == 1
+    write(2, [("B", 0, 2.5, 2), ("A", 1, 3.0, 1)])
+    got = sorted((r.symbol, r.window_start.minute, r.avg_price, r.tick_count) for r in current_bars(spark, changes, snaps).collect())
+    assert got == [("A", 0, 1.5, 2), ("A", 1, 3.0, 1), ("B", 0, 2.5, 2)]
+    assert sorted(map(tuple, current_bars(spark, changes).collect())) == sorted(map(tuple, current_bars(spark, changes, snaps).collect()))

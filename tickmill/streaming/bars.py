@@ -69,11 +69,45 @@ def start_bar_maintenance(
     return writer.start()
 
 
-def current_bars(spark: SparkSession, changes: str) -> DataFrame:
-    """The latest version of every bar in a change log."""
-    log = spark.read.parquet(changes)
+def _latest(log: DataFrame) -> DataFrame:
     w = Window.partitionBy("symbol", "window_start").orderBy(F.col("batch_id").desc())
-    return log.withColumn("_v", F.row_number().over(w)).where("_v = 1").select(*SILVER_COLUMNS)
+    return log.withColumn("_v", F.row_number().over(w)).where("_v = 1")
+
+
+def _snapshot_upto(spark: SparkSession, snapshots: str) -> int | None:
+    """Batch id covered by the newest snapshot, or None when there is none yet."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(snapshots)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    marks = [st.getPath().getName() for st in fs.listStatus(path)]
+    done = [int(m.split("=", 1)[1]) for m in marks if m.startswith("upto=")]
+    return max(done) if done else None
+
+
+def current_bars(spark: SparkSession, changes: str, snapshots: str | None = None) -> DataFrame:
+    """The latest version of every bar: the newest snapshot, if any, then only the batches after it."""
+    log = spark.read.parquet(changes)
+    upto = _snapshot_upto(spark, snapshots) if snapshots else None
+    if upto is not None:
+        snap = spark.read.parquet(f"{snapshots.rstrip('/')}/upto={upto}").withColumn("batch_id", F.lit(upto))
+        log = snap.unionByName(log.where(F.col("batch_id") > upto).select(*snap.columns))
+    return _latest(log).select(*SILVER_COLUMNS)
+
+
+def compact_bars(spark: SparkSession, changes: str, snapshots: str) -> int:
+    """Write the current bars as a snapshot covering every batch so far; returns that batch id.
+
+    Readers then skip all change folders up to it. Change folders are left in
+    place; removing them is a retention decision for the operator.
+    """
+    log = spark.read.parquet(changes)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    current_bars(spark, changes, snapshots).write.mode("overwrite").parquet(
+        f"{snapshots.rstrip('/')}/upto={int(upto)}"
+    )
+    return int(upto)
 
 
 def watermarked_bar_plan(lines: DataFrame, lateness: str = "10 minutes") -> DataFrame:
