@@ -38,24 +38,26 @@ def dedupe_quotes(quotes: DataFrame, key: list[str] = QUOTE_KEY) -> DataFrame:
     return first_per_key(quotes, key, [F.col("ingested_at").asc_nulls_last(), F.col("poll_id").asc_nulls_last()])
 
 
-def landed_order() -> list[Column]:
+def landed_order(with_path: bool = True) -> list[Column]:
     """Arrival order of landed lines: ingest instant, then line text, then file (a line landed twice)."""
-    return [
-        parse_iso_instant(F.col("ingested_at")).asc_nulls_last(),
-        F.col("line").asc_nulls_last(),
-        F.col("file_path").asc_nulls_last(),
-    ]
+    order = [parse_iso_instant(F.col("ingested_at")).asc_nulls_last(), F.col("line").asc_nulls_last()]
+    return order + [F.col("file_path").asc_nulls_last()] if with_path else order
 
 
-def drop_landed_replays(lines: DataFrame, source: str, key: list[str]) -> DataFrame:
+def drop_landed_replays(
+    lines: DataFrame, source: str, key: list[str], keep_paths: bool = True
+) -> DataFrame:
     """Landed lines of one source read with its schema, one line kept per key.
 
-    Keeps ``file_path`` and ``line`` for reporting. Rows with a NULL symbol are
-    dropped first: no tick can come from them, and they would otherwise
-    crowd into a single key.
+    Keeps ``line`` (and ``file_path`` with ``keep_paths``) for reporting. Rows
+    with a NULL symbol are dropped first: no tick can come from them, and
+    they would otherwise crowd into a single key. Without ``keep_paths`` the
+    path is not shuffled: two lines equal in text carry the same payload, so
+    which file wins cannot change a tick.
     """
-    scanned = scan_lines(lines, source, keep=("file_path", "line")).where(F.col("symbol").isNotNull())
-    return first_per_key(scanned, key, landed_order())
+    keep = ("file_path", "line") if keep_paths else ("line",)
+    scanned = scan_lines(lines, source, keep=keep).where(F.col("symbol").isNotNull())
+    return first_per_key(scanned, key, landed_order(with_path=keep_paths))
 
 
 def dedupe_first(lines: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def source_bars(lines: DataFrame, source: str) -> DataFrame:
 def refresh_bars(lines: DataFrame, source: str) -> DataFrame:
     """Bars of one source rebuilt from all its landed lines after dropping replays."""
     spec = SOURCES[source]
-    kept = drop_landed_replays(lines, source, spec.dedupe_key)
+    kept = drop_landed_replays(lines, source, spec.dedupe_key, keep_paths=False)
     return to_bars(spec.ticks(kept), source)
 
 
