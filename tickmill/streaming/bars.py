@@ -13,6 +13,7 @@ from tickmill.operators.dedupe import TRADE_KEY
 from tickmill.operators.ticks import trade_ticks
 from tickmill.sources.bronze import scan_lines
 from tickmill.streaming.dedupe import dedupe_stream
+from tickmill.streaming.sources import state_partitions
 
 
 def _bars(ticks: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def trade_bar_plan(lines: DataFrame) -> DataFrame:
 
 
 def start_bar_maintenance(
-    lines: DataFrame, changes: str, checkpoint: str, available_now: bool = False
+    lines: DataFrame, changes: str, checkpoint: str, available_now: bool = False, partitions: int | None = None
 ) -> StreamingQuery:
     """Keep bars current: each micro-batch appends the bars it changed to a change log.
 
@@ -66,7 +67,8 @@ def start_bar_maintenance(
         .queryName("trade_bars")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_partitions(lines.sparkSession, partitions):
+        return writer.start()
 
 
 def _latest(log: DataFrame) -> DataFrame:
@@ -132,8 +134,14 @@ def watermarked_bar_plan(lines: DataFrame, lateness: str = "10 minutes") -> Data
     return _flatten(_bars(ticks))
 
 
-def start_watermarked_bars(lines: DataFrame, output: str, checkpoint: str, lateness: str = "10 minutes",
-                           available_now: bool = False) -> StreamingQuery:
+def start_watermarked_bars(
+    lines: DataFrame,
+    output: str,
+    checkpoint: str,
+    lateness: str = "10 minutes",
+    available_now: bool = False,
+    partitions: int | None = None,
+) -> StreamingQuery:
     """Append final bars to a Parquet folder; the file sink's log makes output exactly once."""
     writer = (
         watermarked_bar_plan(lines, lateness)
@@ -144,4 +152,5 @@ def start_watermarked_bars(lines: DataFrame, output: str, checkpoint: str, laten
         .queryName("final_trade_bars")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_partitions(lines.sparkSession, partitions):
+        return writer.start()

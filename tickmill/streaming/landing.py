@@ -26,6 +26,7 @@ from tickmill.sources.feeds import (
     with_trade_status,
 )
 from tickmill.streaming.dedupe import dedupe_stream
+from tickmill.streaming.sources import state_partitions
 
 TRADE_METRICS = "trade_frame_status"
 QUOTE_METRICS = "quote_body_status"
@@ -64,25 +65,36 @@ def _lander(root: str, source: str, payload: list[str], key: list[str]):
     return land
 
 
-def _start(plan: DataFrame, land, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+def _start(
+    plan: DataFrame, land, checkpoint: str, name: str, available_now: bool, partitions: int | None
+) -> StreamingQuery:
     writer = plan.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_partitions(plan.sparkSession, partitions):
+        return writer.start()
 
 
 def start_trade_landing(
-    frames: DataFrame, watchlist: DataFrame, root: str, checkpoint: str, available_now: bool = False
+    frames: DataFrame,
+    watchlist: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Land a stream of raw trade frames in Bronze under ``root``."""
+    """Land a stream of raw trade frames in Bronze under ``root``; ``partitions`` sizes the key state."""
     plan = trade_landing_plan(frames, watchlist)
-    return _start(plan, _lander(root, "binance", TRADE_PAYLOAD, TRADE_KEY), checkpoint, "land_trades", available_now)
+    lander = _lander(root, "binance", TRADE_PAYLOAD, TRADE_KEY)
+    return _start(plan, lander, checkpoint, "land_trades", available_now, partitions)
 
 
-def start_quote_landing(bodies: DataFrame, root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Land a stream of polled quote responses in Bronze under ``root``."""
+def start_quote_landing(
+    bodies: DataFrame, root: str, checkpoint: str, available_now: bool = False, partitions: int | None = None
+) -> StreamingQuery:
+    """Land a stream of polled quote responses in Bronze under ``root``; ``partitions`` sizes the key state."""
     plan = quote_landing_plan(bodies)
     lander = _lander(root, "alphavantage", QUOTE_PAYLOAD, QUOTE_KEY)
-    return _start(plan, lander, checkpoint, "land_quotes", available_now)
+    return _start(plan, lander, checkpoint, "land_quotes", available_now, partitions)
 
 
 def record_rejections(spark: SparkSession, query: StreamingQuery, root: str, source: str) -> None:
