@@ -73,3 +73,32 @@ def test_check_trend_counts_a_doubled_row_once(spark):
     audit = spark.createDataFrame(rows, "run_id string, run_at timestamp, check_name string, model string, kind string, failures bigint, status string")
     got = sorted(tuple(r) for r in quality.check_history_trend(audit).collect())
     assert got == [("c", datetime(2026, 3, 2).date(), 2, 1, 1, 2), ("c", datetime(2026, 3, 3).date(), 1, 0, 0, 0)]
+
+
+def test_late_tick_report_uses_the_file_hour(spark):
+    import json
+
+    from tickmill.operators.dedupe import TRADE_KEY, drop_landed_replays
+
+    def line(tid, trade_ms, ingest):
+        payload = {"symbol": "BTCUSDT", "trade_id": tid, "price": "1", "quantity": "1", "trade_time_ms": trade_ms,
+                   "is_buyer_maker": False}
+        return json.dumps({"ingested_at": ingest, "source": "binance", "payload": payload})
+
+    t_1059 = 1772449199000  # 2026-03-02 10:59:59 UTC
+    rows = [
+        ("binance/2026-03-02/11.jsonl", line(1, t_1059, "2026-03-02T11:00:01+00:00")),  # late, lag 2 s
+        ("binance/2026-03-02/10.jsonl", line(2, t_1059, "2026-03-02T10:59:59.500000+00:00")),  # same hour
+        ("binance/2026-03-02/12.jsonl", line(2, t_1059, "2026-03-02T12:00:00+00:00")),  # replay, dropped
+    ]
+    lines = spark.createDataFrame(rows, "file_path string, line string")
+    got = [tuple(r) for r in analytics.late_tick_report(drop_landed_replays(lines, "binance", TRADE_KEY)).collect()]
+    assert got == [("BTCUSDT", datetime(2026, 3, 2, 10, 59), 1, 2000)]
+
+
+def test_busiest_symbols_break_ties_by_symbol(spark):
+    rows = [(s, i, q) for i, (s, q) in enumerate([("B", "1"), ("A", "2"), ("C", "x"), ("B", "3"), ("A", " 4 "), ("C", None)])]
+    trades = spark.createDataFrame(rows, "symbol string, trade_id bigint, quantity string")
+    got = [tuple(r) for r in analytics.busiest_symbols(trades, n=2).collect()]
+    assert got == [(1, "A", 2, 6.0), (2, "B", 2, 4.0)]
+    assert [tuple(r) for r in analytics.busiest_symbols(trades.where("symbol = 'C'")).collect()] == [(1, "C", 2, None)]
