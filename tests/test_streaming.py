@@ -91,3 +91,20 @@ def test_bar_change_log_compaction(spark):
     got = sorted((r.symbol, r.window_start.minute, r.avg_price, r.tick_count) for r in current_bars(spark, changes, snaps).collect())
     assert got == [("A", 0, 1.5, 2), ("A", 1, 3.0, 1), ("B", 0, 2.5, 2)]
     assert sorted(map(tuple, current_bars(spark, changes).collect())) == sorted(map(tuple, current_bars(spark, changes, snaps).collect()))
+
+
+def test_retried_micro_batch_lands_nothing_twice(spark):
+    from tickmill.operators.dedupe import TRADE_KEY as KEY
+    from tickmill.sources.bronze import TRADE_PAYLOAD
+    from tickmill.sources.feeds import parse_trades
+    from tickmill.streaming.landing import _lander
+
+    root = os.path.join(tempfile.mkdtemp(prefix="tickmill-retry-"), "bronze")
+    data = [(seq, T0 + timedelta(hours=seq), v) for seq, v in BATCHES[0] + BATCHES[1]]
+    batch = parse_trades(spark.createDataFrame(data, SCHEMA)).dropDuplicates(KEY)
+    land = _lander(root, "binance", TRADE_PAYLOAD, KEY)
+    land(batch, 0)
+    first = sorted(map(tuple, landed_trades(spark, root).collect()))
+    land(batch, 0)
+    assert sorted(map(tuple, landed_trades(spark, root).collect())) == first
+    assert len(first) == 4
