@@ -39,3 +39,15 @@ def test_no_filter_parses_json_again(spark):
 def test_bars_aggregate_partially_before_the_shuffle(spark):
     plan = _plan(silver.trade_bars(spark, scale_dir("sf0.001")))
     assert "partial_avg" in plan and "partial_stddev_samp" in plan
+
+
+def test_anomaly_context_is_an_equi_join_on_asset_and_bucket(plans):
+    plan = plans["anomaly_context"]
+    joins = [line for line in plan.splitlines() if "Join [" in line and "_bucket" in line]
+    assert joins and all("_asset" in j for j in joins), joins
+
+
+def test_time_series_windows_are_split_by_day(plans):
+    for name in ("bar_moving_averages", "bar_gaps"):
+        windows = [line for line in plans[name].splitlines() if line.strip(" +-:").startswith("Window [")]
+        assert any("_day" in w for w in windows), name
