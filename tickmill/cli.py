@@ -29,6 +29,7 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the job named on the command line; ``--list`` prints the job names."""
     parser = argparse.ArgumentParser(prog="tickmill", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

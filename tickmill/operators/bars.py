@@ -69,10 +69,12 @@ def to_bars(ticks: DataFrame, source: str, width: str = BAR_WIDTH, extra: list[C
 
 
 def trade_bars(ticks: DataFrame) -> DataFrame:
+    """Trade bars: traded quantities add up."""
     return to_bars(ticks, "binance")
 
 
 def quote_bars(ticks: DataFrame) -> DataFrame:
+    """Quote bars: volume is the largest running daily total seen in the minute."""
     return to_bars(ticks, "alphavantage")
 
 

@@ -39,6 +39,8 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: st
 
 @dataclass(frozen=True)
 class Check:
+    """A built-in check: which table and column it reads, its rule, and whether it gates a run."""
+
     name: str
     model: str
     kind: str  # gate or signal

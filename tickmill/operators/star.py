@@ -14,14 +14,17 @@ MEASURES = ["avg_price", "price_volatility", "min_price", "max_price", "total_vo
 
 
 def asset_key(symbol: str = "symbol"):
+    """Key of an asset: the surrogate key of its symbol."""
     return surrogate_key(symbol)
 
 
 def time_key(window_start: str = "window_start"):
+    """Key of a minute: the surrogate key of its UTC start."""
     return surrogate_key(window_start, timestamps=(window_start,))
 
 
 def bar_key():
+    """Key of a bar: the surrogate key of (symbol, minute start)."""
     return surrogate_key("symbol", "window_start", timestamps=("window_start",))
 
 

@@ -92,6 +92,7 @@ def _ddl(schema: StructType) -> str:
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog knows the table."""
     return spark.catalog.tableExists(table)
 
 

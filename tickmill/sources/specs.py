@@ -20,6 +20,8 @@ from tickmill.sources.bronze import PAYLOAD_SCHEMAS
 
 @dataclass(frozen=True)
 class SourceSpec:
+    """How one feed is read, deduplicated, turned into ticks and summed into bars."""
+
     name: str
     payload: StructType  # fixed Bronze payload schema, never inferred
     dedupe_key: list[str]  # first arrival wins per key
