@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmill.llm.exact_copies import group_copies
+from tickmill.llm.jaccard_join import group_near_copies
 from tickmill.llm.packing import pack_documents
 from tickmill.llm.repeated_lines import drop_repeated_lines
 from tickmill.llm.secrets import find_secrets
@@ -27,6 +28,11 @@ def text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_copies(documents(spark, data_dir))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document among those that share at least four fifths of their five-word shingles."""
+    return group_near_copies(documents(spark, data_dir)).drop("row_no")
+
+
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the lines that at least 10 documents share."""
     kept = drop_repeated_lines(documents(spark, data_dir), min_docs=10)
