@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmill.llm.steps import written
 from tickmill.session import new_run_dir
 
 
@@ -29,13 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the graph. Each step is written to the shared folder. Links between a node and itself are
     ignored, as are nodes that only have such links.
     """
-    spark = links.sparkSession
-    root = new_run_dir(spark, "components")
+    root = new_run_dir(links.sparkSession, "components")
     current = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before, step = None, 0
     while True:
-        _small_star(_large_star(current)).write.parquet(f"{root}/{step}")
-        current = spark.read.parquet(f"{root}/{step}")
+        current = written(_small_star(_large_star(current)), f"{root}/{step}")
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

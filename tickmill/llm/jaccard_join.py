@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmill.llm.components import connected_components
+from tickmill.llm.steps import written
 from tickmill.llm.words import mix, shingle_sets, slices
 from tickmill.session import new_run_dir
 
@@ -33,6 +34,8 @@ from tickmill.session import new_run_dir
 BAND = 1.5
 #: Chance that one shingle of a set is also in another, unrelated set, for estimating costs.
 SHARED = 0.02
+#: Hashes below this, a fifth of all, are compared first.
+SAMPLED = (1 << 64) // 5
 #: Namespace of the single shingles that clustered sets index.
 SINGLES = 1 << 20
 
@@ -99,12 +102,26 @@ def index_entries(values: np.ndarray, begins: list[int], plans: list[tuple[int,
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose sets are similar."""
+    """The ``a, b`` of ``pairs`` whose sets are similar.
+
+    Pairs are first compared on the shingles with the lowest fifth of all hashes. Where these alone differ in
+    more shingles than similar sets do altogether, the pair is done; whole sets only travel for the rest.
+    """
+    sizes = sets.select("node", F.size("shingles").alias("size"), "sample")
+    share = (1 - similarity) / (1 + similarity)
+    common = F.size(F.array_intersect("sample_a", "sample_b"))
+    different = F.size("sample_a") + F.size("sample_b") - 2 * common
+    close = (
+        pairs.join(sizes.toDF("a", "size_a", "sample_a"), "a")
+        .join(sizes.toDF("b", "size_b", "sample_b"), "b")
+        .where(different * share.denominator <= (F.col("size_a") + F.col("size_b")) * share.numerator)
+        .select("a", "b")
+    )
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
     return (
-        pairs.join(left, "a")
+        close.join(left, "a")
         .join(right, "b")
         .select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right") - shared).alias("all"))
         .where(F.col("shared") * similarity.denominator >= F.col("all") * similarity.numerator)
@@ -154,8 +171,7 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
                 )
 
     kinds = "doc_id long, row_no long, n_shingles long, node long, entries array<long>"
-    rows.mapInArrow(index, kinds).write.parquet(f"{root}/index")
-    indexed = spark.read.parquet(f"{root}/index")
+    indexed = written(rows.mapInArrow(index, kinds), f"{root}/index")
 
     # Sets that meet: all entries shared by different nodes.
     entry = Window.partitionBy("entry")
@@ -165,8 +181,7 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
         .withColumns({"low": F.min("node").over(entry), "high": F.max("node").over(entry)})
         .where("low < high")
     )
-    met.select("entry", "node", "low").write.parquet(f"{root}/met")
-    met = spark.read.parquet(f"{root}/met")
+    met = written(met.select("entry", "node", "low"), f"{root}/met")
 
     # The shingles of one row for each node that meets another.
     chosen = (
@@ -177,17 +192,17 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
         for batch in batches:
             for begin, end in slices(batch["text"]):
                 sets = [values.view(np.int64) for values in shingle_sets(batch["text"][begin:end], words)]
-                columns = [batch["node"][begin:end], pa.array(sets, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "shingles"])
+                samples = [values[values.view(np.uint64) < SAMPLED] for values in sets]
+                kind = pa.list_(pa.int64())
+                columns = [batch["node"][begin:end], pa.array(sets, kind), pa.array(samples, kind)]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", "sample"])
 
-    rows.select("row_no", "text").join(chosen, "row_no").select("node", "text").mapInArrow(
-        shingles, "node long, shingles array<long>"
-    ).write.parquet(f"{root}/sets")
-    sets = spark.read.parquet(f"{root}/sets")
+    texts = rows.select("row_no", "text").join(chosen, "row_no").select("node", "text")
+    sets = written(texts.mapInArrow(shingles, "node long, shingles array<long>, sample array<long>"), f"{root}/sets")
 
     first = met.where("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
-    _links(first, sets, limit).write.parquet(f"{root}/links/step=0")
-    groups = connected_components(spark.read.parquet(f"{root}/links/step=0"))
+    links = written(_links(first, sets, limit), f"{root}/links-0")
+    groups = connected_components(links)
 
     # What still meets across groups is compared pair by pair.
     named = met.join(groups, "node", "left").select("entry", "low", "node", F.coalesce("component", "node").alias("component"))
@@ -196,8 +211,7 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
         .where(F.col("from") < F.col("to"))
         .select("entry", "low", "node", "component")
     )
-    mixed.write.parquet(f"{root}/mixed")
-    mixed = spark.read.parquet(f"{root}/mixed")
+    mixed = written(mixed, f"{root}/mixed")
     left = mixed.select("entry", "low", F.col("node").alias("a"), F.col("component").alias("group"))
     pairs = (
         left.join(mixed.drop("low"), "entry")
@@ -205,8 +219,8 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
         .select("a", F.col("node").alias("b"))
         .distinct()
     )
-    _links(pairs, sets, limit).write.parquet(f"{root}/links/step=1")
-    groups = connected_components(spark.read.parquet(f"{root}/links").select("a", "b"))
+    links = links.union(written(_links(pairs, sets, limit), f"{root}/links-1"))
+    groups = connected_components(links)
 
     members = indexed.drop("entries").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tickmill.llm.exact_copies import group_copies
 from tickmill.llm.jaccard_join import group_near_copies
+from tickmill.llm.language import fit_languages, language_of
+from tickmill.llm.leaks import leaks_in
 from tickmill.llm.packing import pack_documents
 from tickmill.llm.repeated_lines import drop_repeated_lines
 from tickmill.llm.secrets import find_secrets
+from tickmill.llm.toxicity import fit_toxicity, toxicity_of
 from tickmill.session import prepare
 
 
@@ -23,6 +26,37 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir}/documents.parquet")
 
 
+def fold(folds: int) -> Column:
+    """A fixed part of the documents, from 0 to ``folds`` - 1, for holding some back from training."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three folds in four."""
+    docs = documents(spark, data_dir)
+    model = fit_languages(docs.where(fold(4) != 2))
+    return docs.select("doc_id", (fold(4) == 2).alias("held_out"), language_of(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the number of edits and the place."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = documents(spark, data_dir).select("doc_id", F.explode(leaks_in(F.col("text"), items)).alias("leak"))
+    return found.select("doc_id", "leak.*")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of four folds in five."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(fold(5) != 0).select("doc_id", "toxic")
+    model = fit_toxicity(docs.where(fold(5) != 0).select("doc_id", "text").join(labels, "doc_id"))
+    return docs.select("doc_id", (fold(5) == 0).alias("held_out"), toxicity_of(F.col("text"), model).alias("score")).select(
+        "*", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts of every document, and the one document of the group that stays."""
     return group_copies(documents(spark, data_dir))

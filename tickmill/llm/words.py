@@ -64,11 +64,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """All words of some texts: maximal runs without blanks, A-Z in lower case, hashed to 64 bits."""
+    """All words of some texts: maximal runs without ``gaps``, A-Z in lower case, hashed to 64 bits."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, gaps: np.ndarray = BLANK):
         data, self.text_starts = text_bytes(texts)
-        blank = BLANK[data]
+        blank = gaps[data]
         edges = np.flatnonzero(np.diff(np.concatenate([[True], blank])))
         self.starts, self.ends = edges[::2], edges[1::2]
         up, self._down = powers(max(SLICE * 2, 1 << max(len(data) - 1, 1).bit_length()))
