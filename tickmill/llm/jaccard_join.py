@@ -132,8 +132,9 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame
 def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
     """Group all ``docs`` (``doc_id``, ``text``) that are linked by a Jaccard similarity of at least ``similarity``.
 
-    Returns ``doc_id``, ``row_no`` (the row's place in ``docs``), ``n_shingles`` and ``component_id`` for every
-    row: the smallest ``doc_id`` that can be reached over links, itself included. Texts with fewer than
+    Returns for every row ``doc_id``, ``row_no`` (its place in ``docs``), ``n_shingles``, ``component_id`` (the
+    smallest ``doc_id`` that can be reached over links, itself included) and ``kept``, true for one row of each
+    group, with that id. Texts with fewer than
     ``words`` words have all their words as one shingle. A text without words, or null, is linked with nothing.
     Equal rows are linked like any others; a null id is only given to groups in which every id is null. Other
     columns are ignored. ``docs`` must give the same rows in the same order when read again.
@@ -223,10 +224,19 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
     groups = connected_components(links)
 
     members = indexed.drop("entries").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no")).alias("first")
+    names = members.where("component is not null").groupBy("component").agg(first)
+    alone = F.col("component").isNull()
     return members.join(names, "component", "left").select(
         "doc_id",
         "row_no",
         "n_shingles",
-        F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (alone | (F.col("row_no") == F.col("first.row_no"))).alias("kept"),
     )
+
+
+def drop_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
+    """Keep one row of each group of near-duplicate ``docs``, with all columns; see ``group_near_copies``."""
+    kept = group_near_copies(docs, similarity, words).where("kept").select(F.col("row_no").alias("_row_no"))
+    return docs.withColumn("_row_no", F.monotonically_increasing_id()).join(kept, "_row_no", "left_semi").drop("_row_no")

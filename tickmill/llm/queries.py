@@ -17,6 +17,7 @@ from tickmill.llm.language import fit_languages, language_of
 from tickmill.llm.leaks import leaks_in
 from tickmill.llm.packing import pack_documents
 from tickmill.llm.repeated_lines import drop_repeated_lines
+from tickmill.llm.repeats import remove_repeats
 from tickmill.llm.secrets import find_secrets
 from tickmill.llm.toxicity import fit_toxicity, toxicity_of
 from tickmill.session import prepare
@@ -62,9 +63,15 @@ def text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_copies(documents(spark, data_dir))
 
 
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the strings of 100 bytes that occur earlier in the corpus."""
+    kept = remove_repeats(documents(spark, data_dir), length=100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document among those that share at least four fifths of their five-word shingles."""
-    return group_near_copies(documents(spark, data_dir)).drop("row_no")
+    return group_near_copies(documents(spark, data_dir)).drop("row_no", "kept")
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
