@@ -2,14 +2,16 @@
 
 Two sets of n and m shingles with similarity t or more differ in at most (1 - t) / (1 + t) * (n + m) shingles.
 The universe of shingle hashes is cut into segments, more of them than shingles can differ, so that two similar
-sets must agree on one segment. Sizes are divided into bands; each band has its own number of segments, and a
+sets must agree on one segment. Segments in which a set has one shingle are skipped, as they would bring together
+all texts with some common phrase. Sizes are divided into bands; each band has its own number of segments, and a
 set is indexed in its own band and, if it can be the smaller partner of a larger set, in the next.
 
 Every set indexes segments in a fixed order until those it has used are worth more than the largest possible
 difference. A segment on which sets must be equal is worth one; a segment that is also indexed with each of its
 shingles left out finds sets that differ there by one, and is worth two. The second form takes more entries but
 larger segments, which fewer dissimilar sets share; each band takes the form that costs less for its number of
-sets. Empty segments are never indexed. A set too clustered for its segments also indexes single shingles.
+sets. A set too clustered to have enough segments with several shingles also indexes, apart from the others, its
+segments with one, and if need be single shingles.
 
 Sets that meet are first compared with the smallest set they meet only, which settles large groups in one step.
 Whatever still meets across different groups is then compared pair by pair. Every comparison is exact.
@@ -22,7 +24,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmill.llm.components import connected_components
@@ -34,10 +36,10 @@ from tickmill.session import new_run_dir
 BAND = 1.5
 #: Chance that one shingle of a set is also in another, unrelated set, for estimating costs.
 SHARED = 0.02
-#: Hashes below this, a fifth of all, are compared first.
-SAMPLED = (1 << 64) // 5
-#: Namespace of the single shingles that clustered sets index.
-SINGLES = 1 << 20
+#: Apart from the first entries: those of clustered sets, and those of their single shingles.
+CLUSTERED, SINGLES = 1 << 20, 1 << 21
+#: Longs in the sketch of a set: for each of 256 parts of the universe, whether it has an odd number of shingles.
+SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
 
 
 def bands_up_to(size: int) -> list[int]:
@@ -61,7 +63,7 @@ def allocate(begin: int, below: int, similarity: Fraction, sets: int) -> tuple[i
     """
     size = (begin + below) / 2
     needed = largest_difference(below - 1, below, similarity) + 1
-    plain, double = int(needed * 1.15) + 3, int(needed * 0.55) + 2
+    plain, double = int((below - 1) / 3.1) + 3, int(needed * 0.55) + 2
     share = size / plain, size / double
     cost = needed * (1 + sets * SHARED ** share[0])
     cost_double = needed / 2 * (1 + share[1]) * (1 + sets * SHARED ** max(share[1] - 1, 0.0))
@@ -74,21 +76,32 @@ def signatures(values: np.ndarray, below: int, band: int, segments: int, deletio
     segment = ((values >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
     starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
     sizes = np.diff(np.append(starts, len(values)))
-    worth = np.cumsum(np.minimum(sizes, 2) if deletions else np.ones(len(sizes), np.int64))
-    used = min(int(np.searchsorted(worth, needed)) + 1, len(starts))
     mixed = mix(values)
-    sums = np.add.reduceat(mixed, starts)[:used]
-    place = mix(segment[starts[:used]] + np.uint64((band << 40) + 1))
-    entries = [mix(sums + place)]
-    if deletions:
-        own = np.repeat(np.arange(used), sizes[:used])
-        several = sizes[own] > 1
-        entries.append(mix(sums[own] - mixed[: len(own)] + place[own])[several])
-    if worth[-1] < needed:
-        entries.append(mix(mixed[:needed] + np.uint64((band + SINGLES) << 40)))
+    sums = np.add.reduceat(mixed, starts)
+    entries = []
+    for least, space in ((1, 0),) if deletions else ((2, 0), (1, CLUSTERED)):
+        usable = np.flatnonzero(sizes >= least)
+        worth = np.cumsum(np.minimum(sizes[usable], 2) if deletions else np.ones(len(usable), np.int64))
+        enough = len(worth) and worth[-1] >= needed
+        used = usable[: int(np.searchsorted(worth, needed)) + 1]
+        place = mix(segment[starts[used]] + np.uint64((band + space << 40) + 1))
+        entries.append(mix(sums[used] + place))
+        if deletions:
+            own = np.repeat(np.arange(len(used)), sizes[used])
+            several = sizes[own] > 1
+            entries.append(mix(sums[own] - mixed[: len(own)] + place[own])[several])
+        if enough:
+            return np.concatenate(entries)
+    entries.append(mix(mixed[:needed] + np.uint64(band + SINGLES << 40)))
     return np.concatenate(entries)
 
 
+def sketch(values: np.ndarray) -> np.ndarray:
+    """The sketch of a set; two sets differ in at least as many shingles as their sketches in bits."""
+    odd = np.bincount((values & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def index_entries(values: np.ndarray, begins: list[int], plans: list[tuple[int, bool]], similarity: Fraction) -> np.ndarray:
     """Index entries of one set in its own band, and in the next if a similar larger set can lie there."""
     size = len(values)
@@ -101,27 +114,24 @@ def index_entries(values: np.ndarray, begins: list[int], plans: list[tuple[int,
     )
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose sets are similar.
-
-    Pairs are first compared on the shingles with the lowest fifth of all hashes. Where these alone differ in
-    more shingles than similar sets do altogether, the pair is done; whole sets only travel for the rest.
-    """
-    sizes = sets.select("node", F.size("shingles").alias("size"), "sample")
+def _can_be_similar(a: str, b: str, similarity: Fraction) -> Column:
+    """Whether the sizes and sketches of two nodes allow them to be similar."""
+    one, two = F.col(f"{a}.size"), F.col(f"{b}.size")
     share = (1 - similarity) / (1 + similarity)
-    common = F.size(F.array_intersect("sample_a", "sample_b"))
-    different = F.size("sample_a") + F.size("sample_b") - 2 * common
-    close = (
-        pairs.join(sizes.toDF("a", "size_a", "sample_a"), "a")
-        .join(sizes.toDF("b", "size_b", "sample_b"), "b")
-        .where(different * share.denominator <= (F.col("size_a") + F.col("size_b")) * share.numerator)
-        .select("a", "b")
+    bits = sum((F.bit_count(F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))) for part in SKETCH), F.lit(0))
+    return (
+        (F.least(one, two) * similarity.denominator >= F.greatest(one, two) * similarity.numerator)
+        & (bits * share.denominator <= (one + two) * share.numerator)
     )
+
+
+def _links(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The ``a, b`` of ``pairs`` whose sets are similar."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
     return (
-        close.join(left, "a")
+        pairs.join(left, "a")
         .join(right, "b")
         .select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right") - shared).alias("all"))
         .where(F.col("shared") * similarity.denominator >= F.col("all") * similarity.numerator)
@@ -151,7 +161,7 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
         for batch in batches:
             seen: set[int] = set()
             for begin, end in slices(batch["text"]):
-                sizes, nodes, entries = [], [], []
+                sizes, nodes, entries, sketches = [], [], [], []
                 for values in shingle_sets(batch["text"][begin:end], words):
                     node = int(mix(values).sum(dtype=np.uint64)) if len(values) else None
                     sizes.append(len(values))
@@ -159,6 +169,7 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
                     # Copies in a batch are one node, which is indexed once.
                     fresh = node is not None and node not in seen
                     entries.append(index_entries(values, begins, plans, limit).view(np.int64) if fresh else None)
+                    sketches.append(sketch(values))
                     seen.add(node)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -167,11 +178,12 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
                         pa.array(sizes, pa.int64()),
                         pa.array([None if n is None else n - (1 << 64 if n >> 63 else 0) for n in nodes], pa.int64()),
                         pa.array(entries, pa.list_(pa.int64())),
+                        *map(pa.array, np.array(sketches).T),
                     ],
-                    ["doc_id", "row_no", "n_shingles", "node", "entries"],
+                    ["doc_id", "row_no", "n_shingles", "node", "entries", *SKETCH],
                 )
 
-    kinds = "doc_id long, row_no long, n_shingles long, node long, entries array<long>"
+    kinds = "doc_id long, row_no long, n_shingles long, node long, entries array<long>, " + ", ".join(f"{part} long" for part in SKETCH)
     indexed = written(rows.mapInArrow(index, kinds), f"{root}/index")
 
     # Sets that meet: all entries shared by different nodes.
@@ -184,25 +196,35 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
     )
     met = written(met.select("entry", "node", "low"), f"{root}/met")
 
-    # The shingles of one row for each node that meets another.
-    chosen = (
-        indexed.join(met.select("node").distinct(), "node").groupBy("node").agg(F.min("row_no").alias("row_no"))
+    # Nodes that meet others, each with one row that has its text.
+    nodes = written(
+        indexed.join(met.select("node").distinct(), "node")
+        .groupBy("node")
+        .agg(F.min("row_no").alias("row_no"), F.max("n_shingles").alias("size"), *[F.max(part).alias(part) for part in SKETCH]),
+        f"{root}/nodes",
+    )
+    star = met.where("node <> low").select("low", "node").distinct()
+    first = (
+        star.join(nodes.alias("a"), F.col("low") == F.col("a.node"))
+        .join(nodes.alias("b"), (star["node"] == F.col("b.node")) & _can_be_similar("a", "b", limit))
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     )
+    first = written(first, f"{root}/pairs-0")
+
+    def sets_of(pairs: DataFrame, name: str) -> DataFrame:
+        """The shingles of all nodes in ``pairs``."""
+        needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        texts = rows.select("row_no", "text").join(nodes.join(needed, "node").select("node", "row_no"), "row_no")
+        return written(texts.select("node", "text").mapInArrow(shingles, "node long, shingles array<long>"), f"{root}/{name}")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in slices(batch["text"]):
                 sets = [values.view(np.int64) for values in shingle_sets(batch["text"][begin:end], words)]
-                samples = [values[values.view(np.uint64) < SAMPLED] for values in sets]
-                kind = pa.list_(pa.int64())
-                columns = [batch["node"][begin:end], pa.array(sets, kind), pa.array(samples, kind)]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", "sample"])
-
-    texts = rows.select("row_no", "text").join(chosen, "row_no").select("node", "text")
-    sets = written(texts.mapInArrow(shingles, "node long, shingles array<long>, sample array<long>"), f"{root}/sets")
+                columns = [batch["node"][begin:end], pa.array(sets, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "shingles"])
 
-    first = met.where("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
-    links = written(_links(first, sets, limit), f"{root}/links-0")
+    links = written(_links(first, sets_of(first, "sets-0"), limit), f"{root}/links-0")
     groups = connected_components(links)
 
     # What still meets across groups is compared pair by pair.
@@ -210,20 +232,27 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
     mixed = (
         named.withColumns({"from": F.min("component").over(entry), "to": F.max("component").over(entry)})
         .where(F.col("from") < F.col("to"))
-        .select("entry", "low", "node", "component")
+        .join(nodes.drop("row_no"), "node")
+        .select("entry", "low", "node", "component", "size", *SKETCH)
     )
     mixed = written(mixed, f"{root}/mixed")
-    left = mixed.select("entry", "low", F.col("node").alias("a"), F.col("component").alias("group"))
+    new = (
+        (F.col("a.entry") == F.col("b.entry"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (F.col("a.node") < F.col("b.node"))
+        & (F.col("a.node") != F.col("a.low"))
+    )
     pairs = (
-        left.join(mixed.drop("low"), "entry")
-        .where((F.col("group") != F.col("component")) & (F.col("a") < F.col("node")) & (F.col("a") != F.col("low")))
-        .select("a", F.col("node").alias("b"))
+        mixed.alias("a")
+        .join(mixed.alias("b"), new & _can_be_similar("a", "b", limit))
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
         .distinct()
     )
-    links = links.union(written(_links(pairs, sets, limit), f"{root}/links-1"))
+    pairs = written(pairs, f"{root}/pairs-1")
+    links = links.union(written(_links(pairs, sets_of(pairs, "sets-1"), limit), f"{root}/links-1"))
     groups = connected_components(links)
 
-    members = indexed.drop("entries").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = indexed.select("doc_id", "row_no", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no")).alias("first")
     names = members.where("component is not null").groupBy("component").agg(first)
     alone = F.col("component").isNull()
