@@ -214,7 +214,9 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
     def sets_of(pairs: DataFrame, name: str) -> DataFrame:
         """The shingles of all nodes in ``pairs``."""
         needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        texts = rows.select("row_no", "text").join(nodes.join(needed, "node").select("node", "row_no"), "row_no")
+        # The same plan at every size: the list of nodes grows with the corpus and must not be broadcast.
+        chosen = nodes.join(needed, "node").select("node", "row_no").hint("merge")
+        texts = rows.select("row_no", "text").join(chosen, "row_no")
         return written(texts.select("node", "text").mapInArrow(shingles, "node long, shingles array<long>"), f"{root}/{name}")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

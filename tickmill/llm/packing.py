@@ -21,9 +21,9 @@ PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
 #: Chunks of text whose ids a worker remembers; the memory is cleared when full.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 #: Characters of text encoded at once.
-SLICE = 8_000_000
+SLICE = 2_000_000
 
 
 class ChunkEncoder:

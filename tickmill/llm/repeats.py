@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from tickmill.llm.steps import written
 from tickmill.llm.suffix_groups import suffix_array
-from tickmill.llm.words import BYTE_CODES, mix, powers, slices, text_bytes
+from tickmill.llm.words import mix, prefix_sums, slices, text_bytes
 from tickmill.session import new_run_dir
 
 #: Bytes in the runs whose hashes are compared for the anchor.
 RUN = 32
-#: Bytes of joined contexts from which a suffix array is built, and rows that are read for them at once.
-JOINED, ROWS = 50_000, 20_000
+#: Bytes of joined contexts from which a suffix array is built.
+JOINED = 50_000
 #: A byte that UTF-8 never has.
 GAP = b"\xff"
 
@@ -37,9 +37,7 @@ def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """64-bit hash of every run of ``length`` bytes."""
     if len(data) < length:
         return np.empty(0, np.uint64)
-    up, down = powers(1 << max(22, (len(data) - 1).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+    sums, down = prefix_sums(data)
     return mix((sums[length:] - sums[:-length]) * down[: len(data) - length + 1])
 
 
@@ -78,10 +76,7 @@ def contexts(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
     np.add.at(marks, np.maximum(anchors[twice] - width + 1, 0), 1)
     np.add.at(marks, np.minimum(anchors[twice + 1] + 1, len(least)), -1)
     marked = np.concatenate([[0], np.cumsum(np.cumsum(marks)[:-1] > 0)])
-    _, down = powers(1 << max(22, (len(data) - 1).bit_length()))
-    up, _ = powers(1 << max(22, (len(data) - 1).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+    sums, down = prefix_sums(data)
     size = count + length - 1
     return {
         "row": row[first],

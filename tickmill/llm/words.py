@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is handled alone.
-SLICE = 2_000_000
+SLICE = 1_000_000
 #: The characters between words: space, and those from tab to carriage return.
 BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.arange(256, dtype=np.uint8) + np.uint8(32) * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
@@ -39,6 +39,14 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors for hashing any run of bytes: the run from a to b has (sums[b] - sums[a]) * factors[a]."""
+    up, down = powers(1 << max(21, (len(data) - 1).bit_length()) if len(data) else 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
 def slices(texts: pa.Array, limit: int = SLICE) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about ``limit`` bytes of text each."""
     begin = size = 0
@@ -71,9 +79,7 @@ class Words:
         blank = gaps[data]
         edges = np.flatnonzero(np.diff(np.concatenate([[True], blank])))
         self.starts, self.ends = edges[::2], edges[1::2]
-        up, self._down = powers(max(SLICE * 2, 1 << max(len(data) - 1, 1).bit_length()))
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[LOWER[data]] * up[: len(data)], out=self._sums[1:])
+        self._sums, self._down = prefix_sums(LOWER[data])
         #: Number of the first word of each text (and the number of words).
         self.firsts = np.searchsorted(self.starts, self.text_starts)
 
