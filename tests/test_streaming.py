@@ -108,3 +108,34 @@ def test_retried_micro_batch_lands_nothing_twice(spark):
     land(batch, 0)
     assert sorted(map(tuple, landed_trades(spark, root).collect())) == first
     assert len(first) == 4
+
+
+def test_first_arrival_wins_whatever_the_file_order_and_old_files_land(spark):
+    folder, root, checkpoint = (tempfile.mkdtemp(prefix="arrival-") for _ in range(3))
+    body = (
+        '{"Global Quote": {"01. symbol": "DRUV", "05. price": "57.1250", "06. volume": "%d",'
+        ' "07. latest trading day": "2026-03-04", "08. previous close": "56.40", "10. change percent": "1.29%%"}}'
+    )
+    kinds = "poll_id bigint, requested_symbol string, ingested_at timestamp, value string"
+    start = datetime(2026, 3, 4, 15)
+
+    def drop(polls, price="57.1250"):
+        rows = [(n, "DRUV", start + timedelta(minutes=n), (body % n).replace("57.1250", price)) for n in polls]
+        spark.createDataFrame(rows, kinds).coalesce(1).write.mode("append").parquet(folder)
+
+    def land():
+        stream = file_stream(spark, folder, spark.read.parquet(folder).schema)
+        landing.start_quote_landing(stream, root, checkpoint, available_now=True, partitions=2).awaitTermination()
+        lines = spark.read.option("recursiveFileLookup", "true").json(f"{root}/alphavantage")
+        return sorted((r.payload.price, r.payload.volume) for r in lines.collect())
+
+    for polls in ([9, 7], [3], [8, 1, 5]):
+        drop(polls)
+    assert land() == [("57.1250", "1")]
+    seen = set(os.listdir(folder))
+    drop([70], price="58.0000")
+    for name in set(os.listdir(folder)) - seen:
+        if name.endswith(".parquet"):
+            os.utime(os.path.join(folder, name), (1_600_000_000, 1_600_000_000))
+    drop([90])
+    assert land() == [("57.1250", "1"), ("58.0000", "70")]

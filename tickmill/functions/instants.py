@@ -38,7 +38,11 @@ def ingest_hour_text(ts: Column) -> Column:
 
 
 def parse_iso_instant(text: Column) -> Column:
-    """ISO-8601 text with an offset, with or without fractional seconds; NULL if unreadable."""
+    """ISO-8601 text with an offset, with or without fractional seconds; NULL if unreadable.
+
+    Digits beyond microseconds are cut off.
+    """
+    text = F.when(F.length(text) > 32, F.regexp_replace(text, r"(\.\d{6})\d+", "$1")).otherwise(text)
     return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
 
 

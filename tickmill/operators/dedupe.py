@@ -64,8 +64,7 @@ def dedupe_first(lines: DataFrame) -> DataFrame:
     """Landed lines with the first arrival of each keyed trade record, and every keyless line.
 
     The key is (source, symbol, trade_id) for records with a trade id; lines
-    without one (quotes, blank or unreadable lines) are all kept. Keyless lines
-    get a unique partition value, so they never pile up in one group.
+    without one (quotes, blank or unreadable lines) are all kept and never shuffled.
     """
     record = F.when(
         is_json_object(F.col("line")),
@@ -80,9 +79,8 @@ def dedupe_first(lines: DataFrame) -> DataFrame:
         F.col("_record.payload.symbol").alias("_symbol"),
         F.col("_record.payload.trade_id").alias("_trade_id"),
     )
-    keyless = F.when(F.col("_trade_id").isNull(), F.monotonically_increasing_id())
-    kept = first_per_key(df, ["_source", "_symbol", "_trade_id", keyless], landed_order())
-    return kept.select("file_path", "line")
+    keyed = first_per_key(df.where("_trade_id is not null"), ["_source", "_symbol", "_trade_id"], landed_order())
+    return keyed.select("file_path", "line").union(df.where("_trade_id is null").select("file_path", "line"))
 
 
 def quote_dedupe_losses(quotes: DataFrame, key: list[str] = QUOTE_KEY) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmill.functions.text import normalise_symbol
-from tickmill.sources.parsing import evaluate_once
+from tickmill.sources.parsing import evaluate_once, object_keys
 
 # Members every trade event must carry; t (trade id) and T (trade time) differ only by case.
 TRADE_FIELDS = ["s", "t", "p", "q", "T", "m"]
@@ -47,8 +47,8 @@ def with_trade_status(frames: DataFrame, value: str = "value") -> DataFrame:
     """Add ``status`` and the parsed ``_data`` map to raw trade frames.
 
     A cheap parse finds the event type first; the full member map is built
-    only for trade events (and for the rare object without an event type),
-    and the top-level key scan runs only when there is no ``data`` object.
+    only for trade events (and for the rare object without an event type).
+    Text that is not one JSON object and nothing more is malformed.
     Each parse runs once per frame (see ``evaluate_once``).
     """
     raw = F.col(value)
@@ -64,15 +64,14 @@ def with_trade_status(frames: DataFrame, value: str = "value") -> DataFrame:
     data = F.col("_data")
     has_all = F.forall(F.array(*[F.lit(k) for k in TRADE_FIELDS]), lambda k: F.map_contains_key(data, k))
     status = (
-        F.when(
+        F.when(object_keys(raw).isNull(), F.lit("malformed"))
+        .when(
             has_obj & (etype == "trade") & data.isNotNull(),
             F.when(has_all, F.lit("ok")).otherwise(F.lit("incomplete")),
         )
         .when(has_obj & etype.isNotNull() & (etype != "trade"), F.lit("not_trade"))
         .when(has_obj & etype.isNull() & (F.size(data) > 0), F.lit("not_trade"))
         .when(has_obj & etype.isNull() & data.isNotNull(), F.lit("no_data"))
-        # The top-level parse is only needed to tell bad JSON from a frame without data.
-        .when(F.json_object_keys(raw).isNull(), F.lit("malformed"))
         .otherwise(F.lit("no_data"))
     )
     return df.withColumn("status", status).drop("_event")
@@ -118,7 +117,7 @@ def with_quote_status(bodies: DataFrame, value: str = "value") -> DataFrame:
     df = evaluate_once(
         bodies,
         bodies.columns,
-        [F.json_object_keys(raw).alias("_keys"), F.from_json(raw, _QUOTE_SCHEMA)["Global Quote"].alias("_quote")],
+        [object_keys(raw).alias("_keys"), F.from_json(raw, _QUOTE_SCHEMA)["Global Quote"].alias("_quote")],
     )
     quote = F.col("_quote")
     status = (

@@ -17,3 +17,15 @@ from pyspark.sql import functions as F
 def evaluate_once(df: DataFrame, keep: list[str], computed: list[Column]) -> DataFrame:
     """Columns ``keep`` plus ``computed`` (aliased), each computed value evaluated once per row."""
     return df.select(*[F.col(c) for c in keep], F.inline(F.array(F.struct(*computed))))
+
+
+def object_keys(text: Column) -> Column:
+    """Top-level member names of text that is one JSON object and nothing more; NULL for any other text.
+
+    Spark's own key scan stops at the closing brace and would accept whatever follows it. Text that also reads
+    as the only item of an array and as the only value of an object has nothing after the brace.
+    """
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    )
+    return F.when(alone, F.json_object_keys(text))

@@ -3,6 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_arrivals(stream: DataFrame, key: list[str], arrival: list[str]) -> DataFrame:
+    """The earliest row of each key so far, by the ``arrival`` columns and whatever order rows come in.
+
+    Written in update mode, a key comes out again whenever a row of it arrives, as the same earliest row; the
+    sink must skip rows that it has.
+    """
+    rest = F.struct(*[name for name in stream.columns if name not in key])
+    first = stream.groupBy(*key).agg(F.min_by(rest, F.struct(*arrival)).alias("_first"))
+    return first.select(*[name if name in key else F.col(f"_first.{name}") for name in stream.columns])
 
 
 def dedupe_stream(

@@ -1,8 +1,8 @@
 """Continuous landing of feed messages in the Bronze log.
 
 The streaming plan validates and parses messages, counts rejections as
-observed metrics, and suppresses keys seen earlier in the stream (state in
-the checkpoint). Each micro-batch is then appended to Bronze by
+observed metrics, and picks the earliest arrival of each key (state in the
+checkpoint). Each micro-batch is then appended to Bronze by
 ``foreachBatch``; before writing, survivors are anti-joined with the Bronze
 folders of the batch's own ingest hours, so a retried batch lands nothing twice.
 """
@@ -25,7 +25,7 @@ from tickmill.sources.feeds import (
     with_quote_status,
     with_trade_status,
 )
-from tickmill.streaming.dedupe import dedupe_stream
+from tickmill.streaming.dedupe import first_arrivals
 from tickmill.streaming.sources import state_partitions
 
 TRADE_METRICS = "trade_frame_status"
@@ -39,13 +39,14 @@ def _observe(classified: DataFrame, statuses: list[str], name: str) -> DataFrame
 def trade_landing_plan(frames: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Streaming plan of trades to land: ok, watched, first of their key in the stream."""
     classified = _observe(with_trade_status(frames), TRADE_STATUSES, TRADE_METRICS)
-    return dedupe_stream(keep_symbols(parse_ok_trades(classified), watchlist, "binance"), TRADE_KEY)
+    watched = keep_symbols(parse_ok_trades(classified), watchlist, "binance")
+    return first_arrivals(watched, TRADE_KEY, ["ingested_at", "recv_seq"])
 
 
 def quote_landing_plan(bodies: DataFrame) -> DataFrame:
     """Streaming plan of quotes to land: ok and first of their key in the stream."""
     classified = _observe(with_quote_status(bodies), QUOTE_STATUSES, QUOTE_METRICS)
-    return dedupe_stream(parse_ok_quotes(classified), QUOTE_KEY)
+    return first_arrivals(parse_ok_quotes(classified), QUOTE_KEY, ["ingested_at", "poll_id"])
 
 
 def _lander(root: str, source: str, payload: list[str], key: list[str]):
@@ -68,7 +69,7 @@ def _lander(root: str, source: str, payload: list[str], key: list[str]):
 def _start(
     plan: DataFrame, land, checkpoint: str, name: str, available_now: bool, partitions: int | None
 ) -> StreamingQuery:
-    writer = plan.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).queryName(name)
+    writer = plan.writeStream.outputMode("update").foreachBatch(land).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     with state_partitions(plan.sparkSession, partitions):
         return writer.start()

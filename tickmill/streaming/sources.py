@@ -17,7 +17,8 @@ def file_stream(
     Only finished files should be placed there: a file source does not
     re-read a file that grows. ``files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(schema)
+    # By default, files dated a week before the newest one would be skipped without a word.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
