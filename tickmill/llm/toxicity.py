@@ -63,7 +63,10 @@ def train(texts: list[str], toxic: np.ndarray, importance: np.ndarray, factors:
 
     ``importance`` weighs each text, so that a sample with many toxic texts still gives honest scores.
     """
-    rows, terms = text_terms(pa.array(texts, pa.string()))
+    column = pa.array(texts, pa.string())
+    parts = [(begin, *text_terms(column[begin:end])) for begin, end in slices(column)]
+    rows = np.concatenate([own + begin for begin, own, _ in parts])
+    terms = np.concatenate([own for _, _, own in parts])
     n, positive = len(texts), float(toxic.sum())
     seen = np.bincount(terms, minlength=1 << BITS).astype(float)
     hits = np.bincount(terms, toxic[rows], 1 << BITS)
