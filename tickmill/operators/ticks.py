@@ -9,13 +9,17 @@ from tickmill.functions.instants import epoch_millis_to_timestamp, parse_iso_ins
 from tickmill.functions.numbers import parse_number
 
 
-def trade_ticks(scanned: DataFrame) -> DataFrame:
-    """Trades: exchange trade time as event time; a NULL symbol is dropped, a bad price kept."""
+def trade_ticks(scanned: DataFrame, *extra: str) -> DataFrame:
+    """Trades: exchange trade time as event time; a NULL symbol is dropped, a bad price kept.
+
+    Columns named in ``extra`` are carried along.
+    """
     return scanned.where(F.col("symbol").isNotNull()).select(
         epoch_millis_to_timestamp(F.col("trade_time_ms")).alias("event_time"),
         "symbol",
         parse_number(F.col("price")).alias("price"),
         parse_number(F.col("quantity")).alias("quantity"),
+        *extra,
     )
 
 

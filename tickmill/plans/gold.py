@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from tickmill.operators import analytics, investigate, quality, star
 from tickmill.operators.star import Star
 from tickmill.plans.silver import refresh_silver
-from tickmill.session import prepare
+from tickmill.session import new_run_dir, prepare
 from tickmill.sources.silver import Lakehouse, register_table, seed_silver
-from tickmill.sources.tables import read_table
+from tickmill.sources.tables import read_table, stored
 
 GOLD_TABLES = ["dim_asset", "dim_time", "fct_price_ticks"]
 STAGING_VIEW = "stg_price_ticks"
@@ -112,8 +113,22 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(prepare(spark), data_dir, "minute_bars")
 
 
+def sized_star(silver: DataFrame, store_fact: bool = False) -> Star:
+    """The star from Silver bars with its dimensions written to the shared folder before any join.
+
+    A dimension is far smaller than the bars it comes from, which the planner only sees once it is written.
+    ``store_fact`` writes the fact too, for jobs that read it many times.
+    """
+    root = new_run_dir(silver.sparkSession, "star")
+    staging = star.stage(silver)
+    assets = stored(star.dim_asset(staging), f"{root}/dim_asset")
+    times = stored(star.dim_time(staging), f"{root}/dim_time")
+    built = Star(staging, assets, times, star.build_fact(staging, assets, times))
+    return replace(built, fact=stored(built.fact, f"{root}/fact")) if store_fact else built
+
+
 def _star(spark: SparkSession, data_dir: str) -> Star:
-    return star.build_star(_bars(spark, data_dir))
+    return sized_star(_bars(spark, data_dir))
 
 
 def staging_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +143,12 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset dimension."""
-    return _star(spark, data_dir).dim_asset
+    return star.dim_asset(staging_bars(spark, data_dir))
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension."""
-    return _star(spark, data_dir).dim_time
+    return star.dim_time(staging_bars(spark, data_dir))
 
 
 def fact_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +180,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 19 checks on the star built from Silver, as one audit row each."""
-    return quality.quality_report(_star(spark, data_dir), CHECK_RUN_ID, CHECK_RUN_AT)
+    return quality.quality_report(sized_star(_bars(spark, data_dir), store_fact=True), CHECK_RUN_ID, CHECK_RUN_AT)
 
 
 def failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:

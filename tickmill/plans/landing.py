@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmill.functions.instants import ingest_date_text, ingest_hour_text
 from tickmill.operators.dedupe import QUOTE_KEY, TRADE_KEY, dedupe_quotes, dedupe_trades
-from tickmill.session import new_run_dir, prepare
+from tickmill.session import new_run_dir, prepare, run_token
 from tickmill.sources.bronze import (
     QUOTE_PAYLOAD,
     TRADE_PAYLOAD,
     TRADE_WRITTEN,
     ingest_fields,
+    landed_before,
     not_yet_landed,
     read_bronze,
+    record_rejected,
+    rejected_messages,
     to_bronze,
     write_bronze,
 )
@@ -47,16 +50,8 @@ class LandingResult:
     rejected: dict[str, int]
 
 
-def _batch_hours(df: DataFrame) -> list[str]:
-    """Distinct ``yyyy-MM-dd HH`` ingest hours of a batch, read from its timestamp column only."""
-    ts = F.col("ingested_at")
-    hours = df.select(F.concat_ws(" ", ingest_date_text(ts), ingest_hour_text(ts)).alias("h"))
-    return [r.h for r in hours.distinct().collect()]
-
-
-def _land(spark, records: DataFrame, root: str, source: str, key: list[str], hours: list[str]) -> None:
-    fresh = not_yet_landed(records, spark, root, source, key, hours) if hours else records
-    write_bronze(fresh, root, source)
+def _land(records: DataFrame, root: str, source: str, key: list[str]) -> None:
+    write_bronze(not_yet_landed(records, landed_before(records, root, source), key), root, source)
 
 
 def _stage(spark: SparkSession, parsed: DataFrame, name: str) -> tuple[DataFrame, str]:
@@ -70,13 +65,11 @@ def _stage(spark: SparkSession, parsed: DataFrame, name: str) -> tuple[DataFrame
     return spark.read.parquet(path), path
 
 
-def _record_rejections(spark: SparkSession, staged: DataFrame, root: str, source: str) -> dict[str, int]:
+def _record_rejections(spark: SparkSession, staged: DataFrame, root: str, source: str, batch: str | None) -> dict[str, int]:
     counts = staged.where(F.col("status") != "ok").groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
     rejected = {r.status: int(r.messages) for r in counts.collect()}
-    rows = [(source, status, n) for status, n in sorted(rejected.items())]
-    spark.createDataFrame(rows, "source string, status string, messages bigint").withColumn(
-        "run_at", F.current_timestamp()
-    ).write.mode("append").parquet(f"{root.rstrip('/')}/_rejections")
+    batch = batch or run_token()
+    record_rejected(spark, root, [(source, batch, status, n) for status, n in sorted(rejected.items())])
     return rejected
 
 
@@ -87,33 +80,32 @@ def _remove(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def land_trades(spark: SparkSession, frames: DataFrame, watchlist: DataFrame, root: str) -> LandingResult:
+def land_trades(spark: SparkSession, frames: DataFrame, watchlist: DataFrame, root: str, batch: str | None = None) -> LandingResult:
     """Validate, parse, filter to the watchlist, drop replays and append trades to Bronze.
 
     Rejected frames are counted per status and appended to
-    ``<root>/_rejections``. Landing the same input again writes nothing.
+    ``<root>/_rejections``. A trade that landed in any earlier run is not written again. Give a retried batch the same
+    name as ``batch``, so that its rejections count once.
     """
     prepare(spark)
-    hours = _batch_hours(frames)
     classified = with_trade_status(frames)
     staged, path = _stage(spark, _with_trade_columns(classified), "landing-trades")
-    rejected = _record_rejections(spark, staged, root, "binance")
+    rejected = _record_rejections(spark, staged, root, "binance", batch)
     ok = staged.where(F.col("status") == "ok").drop("status")
     records = to_bronze(dedupe_trades(keep_symbols(ok, watchlist, "binance")), "binance", TRADE_PAYLOAD)
-    _land(spark, records, root, "binance", TRADE_KEY, hours)
+    _land(records, root, "binance", TRADE_KEY)
     _remove(spark, path)
     return LandingResult(rejected)
 
 
-def land_quotes(spark: SparkSession, bodies: DataFrame, root: str) -> LandingResult:
+def land_quotes(spark: SparkSession, bodies: DataFrame, root: str, batch: str | None = None) -> LandingResult:
     """Validate, parse, drop repeated quotes (first arrival wins) and append them to Bronze."""
     prepare(spark)
-    hours = _batch_hours(bodies)
     staged, path = _stage(spark, _with_quote_columns(with_quote_status(bodies)), "landing-quotes")
-    rejected = _record_rejections(spark, staged, root, "alphavantage")
+    rejected = _record_rejections(spark, staged, root, "alphavantage", batch)
     ok = staged.where(F.col("status") == "ok").drop("status")
     records = to_bronze(dedupe_quotes(ok), "alphavantage", QUOTE_PAYLOAD)
-    _land(spark, records, root, "alphavantage", QUOTE_KEY, hours)
+    _land(records, root, "alphavantage", QUOTE_KEY)
     _remove(spark, path)
     return LandingResult(rejected)
 
@@ -167,6 +159,34 @@ def land_quote_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_quotes(spark, lake.bronze_root)
 
 
+def land_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both feeds and sum the rejected messages recorded next to Bronze."""
+    lake = Lakehouse.fresh(prepare(spark), "rejections")
+    land_trades(spark, read_table(spark, data_dir, "trade_frames"), read_table(spark, data_dir, "watchlist"), lake.bronze_root)
+    land_quotes(spark, read_table(spark, data_dir, "quote_bodies"), lake.bronze_root)
+    return rejected_messages(spark, lake.bronze_root)
+
+
+LANDING_CUTS = (datetime(2026, 3, 7, 12, 30, tzinfo=timezone.utc), datetime(2026, 3, 12, 18, 30, tzinfo=timezone.utc))
+
+
+def incremental_landing(spark: SparkSession, data_dir: str, cuts: tuple[datetime, ...] = LANDING_CUTS) -> DataFrame:
+    """Land both feeds in successive runs, cut by time of receipt; no key lands twice over all runs."""
+    lake = Lakehouse.fresh(prepare(spark), "incremental")
+    root = lake.bronze_root
+    frames, bodies = read_table(spark, data_dir, "trade_frames"), read_table(spark, data_dir, "quote_bodies")
+    watchlist = read_table(spark, data_dir, "watchlist")
+    # Messages without a time of receipt come last, as in one landing of everything.
+    run = sum((F.coalesce(F.col("ingested_at") >= F.lit(cut), F.lit(True)).cast("int") for cut in cuts), F.lit(0))
+    for number in range(len(cuts) + 1):
+        land_trades(spark, frames.where(run == number), watchlist, root)
+        land_quotes(spark, bodies.where(run == number), root)
+    trades = landed_trades(spark, root).withColumn("source", F.lit("binance"))
+    quotes = landed_quotes(spark, root).withColumn("source", F.lit("alphavantage"))
+    columns = ["source", "ingest_date", "ingest_hour", "ingested_at", *dict.fromkeys(TRADE_PAYLOAD + QUOTE_PAYLOAD)]
+    return trades.unionByName(quotes, allowMissingColumns=True).select(*columns)
+
+
 def ingest_time_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest instant of every trade frame as ISO-8601 text, UTC day and UTC hour."""
     prepare(spark)

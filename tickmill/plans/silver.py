@@ -11,6 +11,7 @@ from tickmill.functions.instants import parse_iso_instant
 from tickmill.operators import analytics
 from tickmill.operators.bars import SILVER_COLUMNS, all_sources, to_bars
 from tickmill.operators.bars import latest_bars as _latest_bars
+from tickmill.operators.candles import hourly_candles, hourly_returns, return_correlation
 from tickmill.operators.dedupe import drop_landed_replays
 from tickmill.operators.ticks import to_ticks
 from tickmill.session import prepare
@@ -143,6 +144,17 @@ def sync_silver_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*SILVER_COLUMNS)
 
 
+def trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly candles of every traded symbol, replays dropped."""
+    trades = drop_landed_replays(_lines(spark, data_dir), "binance", SOURCES["binance"].dedupe_key, keep_paths=False)
+    return hourly_candles(trades)
+
+
+def asset_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the hourly returns of each pair of assets move together, to tell market-wide moves from single ones."""
+    return return_correlation(hourly_returns(trade_candles(spark, data_dir)))
+
+
 def bar_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 5- and 15-minute averages of bar prices per source and symbol."""
     return analytics.moving_averages(read_table(prepare(spark), data_dir, "minute_bars"))

@@ -126,6 +126,18 @@ def bronze_lines(spark: SparkSession, root: str, source: str) -> DataFrame:
     return text.select(path.alias("file_path"), F.col("value").alias("line"))
 
 
+def dated_lines(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """The raw lines of a log kept as ``<root>/<source>/<YYYY-MM-DD>/<HH>.jsonl``, as ``(file_path, line)``.
+
+    For logs that other writers made: their folders do not name columns. The result is like that of
+    ``bronze_lines``, and a missing source folder is an error.
+    """
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.jsonl")
+    text = files.text(f"{root.rstrip('/')}/{source}")
+    day_and_hour = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1)
+    return text.select(F.concat(F.lit(f"{source}/"), day_and_hour).alias("file_path"), F.col("value").alias("line"))
+
+
 def read_bronze_hours(spark: SparkSession, root: str, source: str, hours: list[str],
                       payload: StructType | None = None) -> DataFrame:
     """Records of one source landed in the given ``yyyy-MM-dd HH`` ingest hours.
@@ -151,15 +163,33 @@ def read_bronze_hours(spark: SparkSession, root: str, source: str, hours: list[s
     return df.where(F.concat_ws(" ", F.col("ingest_date"), F.col("ingest_hour")).isin(hours))
 
 
-def not_yet_landed(
-    records: DataFrame, spark: SparkSession, root: str, source: str, key: list[str], hours: list[str]
-) -> DataFrame:
-    """Records whose payload key is not already in Bronze within the given ingest hours.
+def first_possible_day(source: str) -> Column:
+    """The first UTC day on which a record can have landed, as text; empty if the record does not tell.
 
-    A rerun or retried batch lands its records in exactly the hour folders
-    they went to before, so only those folders are read.
+    No trade lands before it is made and no quote before its trading day. One day is allowed for clocks that
+    run ahead and for exchanges east of UTC.
     """
-    landed = read_bronze_hours(spark, root, source, hours)
+    if source == "binance":
+        ms = F.col("payload.trade_time_ms")
+        day = F.when(ms.between(0, 253_402_300_799_999), F.timestamp_millis(ms)).cast("date")
+    else:
+        day = F.col("payload.latest_trading_day").try_cast("date")
+    return F.coalesce(F.date_format(F.date_sub(day, 1), "yyyy-MM-dd"), F.lit(""))
+
+
+def landed_before(records: DataFrame, root: str, source: str) -> DataFrame:
+    """Every landed record that one of ``records`` can repeat, however long ago it landed.
+
+    Starts at the earliest day that the records allow; one record that does not tell its day makes it the whole log.
+    """
+    since = records.agg(F.min(first_possible_day(source))).first()[0]
+    return read_bronze(records.sparkSession, root, source).where(
+        (F.col("ingest_date") >= F.lit(since or "")) | F.col("ingest_date").isNull()
+    )
+
+
+def not_yet_landed(records: DataFrame, landed: DataFrame, key: list[str]) -> DataFrame:
+    """Records whose payload key is not among those of the ``landed`` records."""
     keys = landed.select(*[F.col(f"payload.{k}").alias(f"_l_{k}") for k in key])
     cond = None
     for k in key:
@@ -168,6 +198,21 @@ def not_yet_landed(
     return records.join(keys, cond, "left_anti")
 
 
+REJECTIONS = "source string, batch_id string, status string, messages bigint"
+
+
+def record_rejected(spark: SparkSession, root: str, rows: list[tuple[str, str, str, int]]) -> None:
+    """Append rejected-message counts (source, batch, status, messages) to the table next to Bronze."""
+    spark.createDataFrame(rows, REJECTIONS).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_rejections")
+
+
+def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages rejected so far per source and status. A batch recorded again by a retry counts once."""
+    counts = spark.read.schema(REJECTIONS).parquet(f"{root.rstrip('/')}/_rejections")
+    once = counts.groupBy("source", "batch_id", "status").agg(F.max("messages").alias("messages"))
+    return once.groupBy("source", "status").agg(F.sum("messages").alias("messages"))
+
+
 def is_blank(line: Column) -> Column:
     """Empty or white-space-only line."""
     return strip_space(line) == ""

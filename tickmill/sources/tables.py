@@ -15,6 +15,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(df) if name in MESSAGE_TABLES else df
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, a new shared folder, and read it back, so that joins are planned from its real size."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer partitions than the session has cores.
 

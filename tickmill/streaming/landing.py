@@ -15,7 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickmill.functions.instants import ingest_date_text, ingest_hour_text
 from tickmill.operators.dedupe import QUOTE_KEY, TRADE_KEY
-from tickmill.sources.bronze import QUOTE_PAYLOAD, TRADE_PAYLOAD, not_yet_landed, to_bronze, write_bronze
+from tickmill.sources.bronze import (
+    QUOTE_PAYLOAD,
+    TRADE_PAYLOAD,
+    not_yet_landed,
+    read_bronze_hours,
+    record_rejected,
+    to_bronze,
+    write_bronze,
+)
 from tickmill.sources.feeds import (
     QUOTE_STATUSES,
     TRADE_STATUSES,
@@ -59,7 +67,8 @@ def _lander(root: str, source: str, payload: list[str], key: list[str]):
             hours = [r.h for r in batch.select(hour.alias("h")).distinct().collect()]
             if hours:
                 records = to_bronze(batch, source, payload)
-                write_bronze(not_yet_landed(records, spark, root, source, key, hours), root, source)
+                landed = read_bronze_hours(spark, root, source, hours)
+                write_bronze(not_yet_landed(records, landed, key), root, source)
         finally:
             batch.unpersist()
 
@@ -99,18 +108,16 @@ def start_quote_landing(
 
 
 def record_rejections(spark: SparkSession, query: StreamingQuery, root: str, source: str) -> None:
-    """Append the rejected-message counts of the query's recent micro-batches to ``<root>/_rejections``.
+    """Append the rejected-message counts of the query's recent micro-batches to the table next to Bronze.
 
-    Each batch is written to its own ``batch_id`` folder with overwrite, so
-    recording the same progress twice changes nothing.
+    Each count carries its micro-batch, so recording the same progress twice changes no total.
     """
     metric = TRADE_METRICS if source == "binance" else QUOTE_METRICS
-    for progress in query.recentProgress:
-        observed = (progress.observedMetrics or {}).get(metric)
-        if observed is None:
-            continue
-        counts = observed.asDict()
-        rows = [(source, status, int(n)) for status, n in counts.items() if status != "ok"]
-        spark.createDataFrame(rows, "source string, status string, messages bigint").write.mode("overwrite").parquet(
-            f"{root.rstrip('/')}/_rejections/source={source}/batch_id={progress.batchId}"
-        )
+    rows = [
+        (source, f"{query.id}-{progress.batchId}", status, int(n))
+        for progress in query.recentProgress
+        if metric in (progress.observedMetrics or {})
+        for status, n in progress.observedMetrics[metric].asDict().items()
+        if status != "ok"
+    ]
+    record_rejected(spark, root, rows)
