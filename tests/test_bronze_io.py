@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import json
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -91,3 +91,25 @@ def test_refresh_from_landed_bronze_files(spark):
     bars = silver.refresh_bars(lines, "binance")
     ticks = landing.landed_trades(spark, lake.bronze_root).where(F.col("symbol").isNotNull())
     assert bars.agg(F.sum("tick_count")).first()[0] == ticks.where(F.col("trade_time_ms").isNotNull()).count()
+
+
+def test_replay_days_later_in_another_run_writes_nothing(spark):
+    root = Lakehouse.fresh(spark, "test-replay").bronze_root
+    day = datetime(2026, 3, 2, 6)
+    quote = {"01. symbol": "ZZT", "05. price": "8.10", "06. volume": "1", "07. latest trading day": "2026-03-02",
+             "08. previous close": "8.00", "10. change percent": "1%"}
+    bodies = [json.dumps({"Global Quote": quote}), json.dumps({"Global Quote": {**quote, "07. latest trading day": "soon"}})]
+    for later in (0, 9):
+        rows = [(n, "ZZT", day + timedelta(days=later), body) for n, body in enumerate([*bodies, "{cut"])]
+        batch = spark.createDataFrame(rows, "poll_id bigint, requested_symbol string, ingested_at timestamp, value string")
+        landing.land_quotes(spark, batch, root, batch="polls")
+    assert [r.ingest_date for r in landing.landed_quotes(spark, root).collect()] == ["2026-03-02"] * 2
+    assert [tuple(r) for r in bronze.rejected_messages(spark, root).collect()] == [("alphavantage", "malformed", 1)]
+
+
+def test_lines_of_a_log_in_plain_day_folders(spark, scratch):
+    os.makedirs(f"{scratch}/binance/2026-03-02")
+    with open(f"{scratch}/binance/2026-03-02/06.jsonl", "w", encoding="utf-8") as file:
+        file.write("{}\n\n{}\n")
+    rows = bronze.dated_lines(spark, scratch, "binance").collect()
+    assert sorted(map(tuple, rows)) == [("binance/2026-03-02/06.jsonl", line) for line in ("", "{}", "{}")]

@@ -47,10 +47,12 @@ def return_correlation(returns: DataFrame) -> DataFrame:
     a = returns.select("hour_start", F.col("symbol").alias("symbol_a"), F.col("change").alias("a"))
     b = returns.select("hour_start", F.col("symbol").alias("symbol_b"), F.col("change").alias("b"))
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))
+    # corr() divides by zero where a side never varies, which is an error in ANSI mode.
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
     return (
         a.join(b, "hour_start")
         .where("symbol_a < symbol_b")
         .groupBy("symbol_a", "symbol_b")
-        .agg(F.count("*").alias("hours"), F.when(varies, bounded).alias("correlation"))
+        .agg(F.count("*").alias("hours"), F.when(varies & correlation.isNotNull(), bounded).alias("correlation"))
     )
