@@ -6,10 +6,9 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from tickmill.operators.dedupe import TRADE_KEY
 from tickmill.plans.landing import landed_trades
+from tickmill.sources.bronze import rejected_messages
 from tickmill.sources.feeds import parse_ok_trades, with_trade_status
 from tickmill.streaming import landing
 from tickmill.streaming.dedupe import dedupe_stream
@@ -28,7 +27,7 @@ def _frame(symbol, tid, price="1.0"):
 
 BATCHES = [
     [(1, _frame("BTCUSDT", 1, "10")), (2, _frame("BTCUSDT", 2)), (3, _frame("BTCUSDT", 1, "99")), (4, "{bad")],
-    [(5, _frame("BTCUSDT", 1, "77")), (6, _frame("ETHUSDT", 1)), (7, _frame("XRPUSDT", 1))],
+    [(5, _frame("BTCUSDT", 1, "77")), (6, _frame("ETHUSDT", 1)), (7, _frame("XRPUSDT", 1)), (8, "{"), (9, "[]")],
 ]
 
 
@@ -37,6 +36,11 @@ def _drop(spark, folder, rows):
     spark.createDataFrame(data, SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
+def _watchlist(spark, *symbols):
+    rows = [(n, "binance", symbol, True, T0) for n, symbol in enumerate(symbols)]
+    return spark.createDataFrame(rows, "watch_id bigint, source string, symbol string, active boolean, added_at timestamp")
+
+
 def test_stream_dedupe_survives_restart(spark):
     run = tempfile.mkdtemp(prefix="tickmill-stream-")
     src, out, ck = os.path.join(run, "in"), os.path.join(run, "out"), os.path.join(run, "ck")
@@ -52,20 +56,15 @@ def test_stream_dedupe_survives_restart(spark):
 def test_trade_landing_stream_lands_each_key_once(spark):
     run = tempfile.mkdtemp(prefix="tickmill-land-")
     src, root, ck = os.path.join(run, "in"), os.path.join(run, "bronze"), os.path.join(run, "ck")
-    watch = spark.createDataFrame(
-        [(1, "binance", " btcusdt", True, T0), (2, "binance", "ETHUSDT", True, T0)],
-        "watch_id bigint, source string, symbol string, active boolean, added_at timestamp",
-    )
+    watch = _watchlist(spark, " btcusdt", "ETHUSDT")
     for rows in BATCHES:
         _drop(spark, src, rows)
         stream = file_stream(spark, src, spark.createDataFrame([], SCHEMA).schema)
         q = landing.start_trade_landing(stream, watch, root, ck, available_now=True)
         q.awaitTermination()
-        landing.record_rejections(spark, q, root, "binance")
     got = sorted((r.symbol, r.trade_id, r.price, r.ingest_hour) for r in landed_trades(spark, root).collect())
     assert got == [("BTCUSDT", 1, "10", "10"), ("BTCUSDT", 2, "1.0", "10"), ("ETHUSDT", 1, "1.0", "10")]
-    rejected = spark.read.parquet(os.path.join(root, "_rejections")).where("status = 'malformed'")
-    assert rejected.agg(F.sum("messages")).first()[0] == 1
+    assert {(r.status, r.messages) for r in rejected_messages(spark, root).collect()} == {("malformed", 3)}
 
 
 def test_bar_change_log_compaction(spark):
@@ -93,21 +92,25 @@ def test_bar_change_log_compaction(spark):
     assert sorted(map(tuple, current_bars(spark, changes).collect())) == sorted(map(tuple, current_bars(spark, changes, snaps).collect()))
 
 
-def test_retried_micro_batch_lands_nothing_twice(spark):
-    from tickmill.operators.dedupe import TRADE_KEY as KEY
+def test_retried_or_late_micro_batch_lands_nothing_twice(spark):
     from tickmill.sources.bronze import TRADE_PAYLOAD
-    from tickmill.sources.feeds import parse_trades
-    from tickmill.streaming.landing import _lander
 
     root = os.path.join(tempfile.mkdtemp(prefix="tickmill-retry-"), "bronze")
-    data = [(seq, T0 + timedelta(hours=seq), v) for seq, v in BATCHES[0] + BATCHES[1]]
-    batch = parse_trades(spark.createDataFrame(data, SCHEMA)).dropDuplicates(KEY)
-    land = _lander(root, "binance", TRADE_PAYLOAD, KEY)
-    land(batch, 0)
-    first = sorted(map(tuple, landed_trades(spark, root).collect()))
-    land(batch, 0)
-    assert sorted(map(tuple, landed_trades(spark, root).collect())) == first
-    assert len(first) == 4
+    land = landing._lander(root, "binance", TRADE_PAYLOAD, TRADE_KEY, "trades")
+
+    def state(rows):
+        frames = spark.createDataFrame([(seq, T0 + timedelta(hours=seq) if seq else None, v) for seq, v in rows], SCHEMA)
+        return landing.trade_landing_plan(frames, _watchlist(spark, "BTCUSDT", "ETHUSDT", "XRPUSDT"))
+
+    rows = BATCHES[0] + BATCHES[1] + [(None, _frame("ETHUSDT", 5))]
+    land(state(rows), 0)
+    first = sorted(map(str, landed_trades(spark, root).collect()))
+    assert len(first) == 5
+    land(state(rows), 0)
+    # An earlier message of a landed trade turns up 30 hours late.
+    land(state([*rows, (-30, _frame("BTCUSDT", 2))]), 1)
+    assert sorted(map(str, landed_trades(spark, root).collect())) == first
+    assert [r.messages for r in rejected_messages(spark, root).collect()] == [3]
 
 
 def test_first_arrival_wins_whatever_the_file_order_and_old_files_land(spark):

@@ -142,10 +142,10 @@ def read_bronze_hours(spark: SparkSession, root: str, source: str, hours: list[s
                       payload: StructType | None = None) -> DataFrame:
     """Records of one source landed in the given ``yyyy-MM-dd HH`` ingest hours.
 
-    Only the days involved are listed (a glob over their folders), and the
-    hours are pruned as partitions, so the cost follows the batch, not the log.
+    An empty text stands for records without an ingest time. Only the days involved are listed (a glob over
+    their folders), and the hours are pruned as partitions, so the cost follows the batch, not the log.
     """
-    days = sorted({h.split(" ")[0] for h in hours})
+    days = sorted({h.split(" ")[0] or "__HIVE_DEFAULT_PARTITION__" for h in hours})
     if not days:
         return read_bronze(spark, root, source, payload).limit(0)
     schema = _fields(

@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame, key: list[str], arrival: list[str]) -> DataFrame:
-    """The earliest row of each key so far, by the ``arrival`` columns and whatever order rows come in.
+    """The earliest row of each key so far, by the ``arrival`` columns (nulls last) and whatever order rows come in.
 
-    Written in update mode, a key comes out again whenever a row of it arrives, as the same earliest row; the
-    sink must skip rows that it has.
+    Adds ``messages``, how many rows the key has had so far, and ``seen_from`` and ``seen_to``, the span of their
+    ``ingested_at``. Written in update mode, a key comes out again whenever a row of it arrives; the sink must
+    skip keys that it has.
     """
     rest = F.struct(*[name for name in stream.columns if name not in key])
-    first = stream.groupBy(*key).agg(F.min_by(rest, F.struct(*arrival)).alias("_first"))
-    return first.select(*[name if name in key else F.col(f"_first.{name}") for name in stream.columns])
+    order = F.struct(*[part for name in arrival for part in (F.col(name).isNull(), F.col(name))])
+    first = stream.groupBy(*key).agg(
+        F.min_by(rest, order).alias("_first"),
+        F.count("*").alias("messages"),
+        F.min("ingested_at").alias("seen_from"),
+        F.max("ingested_at").alias("seen_to"),
+    )
+    own = [name if name in key else F.col(f"_first.{name}") for name in stream.columns]
+    return first.select(*own, "messages", "seen_from", "seen_to")
 
 
 def dedupe_stream(

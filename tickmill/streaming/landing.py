@@ -1,19 +1,19 @@
 """Continuous landing of feed messages in the Bronze log.
 
-The streaming plan validates and parses messages, counts rejections as
-observed metrics, and picks the earliest arrival of each key (state in the
-checkpoint). Each micro-batch is then appended to Bronze by
-``foreachBatch``; before writing, survivors are anti-joined with the Bronze
-folders of the batch's own ingest hours, so a retried batch lands nothing twice.
+The streaming plan validates and parses messages and keeps one row of state per key: its earliest arrival. Rejected
+messages take part as one key per status, whose message count is their total so far. ``foreachBatch`` records these
+totals and appends new keys to Bronze. It first looks for them in every ingest hour in which a message of the key
+has come in, so a retried batch or an earlier message that turns up late lands nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmill.functions.instants import ingest_date_text, ingest_hour_text
+from tickmill.functions.text import normalise_symbol
 from tickmill.operators.dedupe import QUOTE_KEY, TRADE_KEY
 from tickmill.sources.bronze import (
     QUOTE_PAYLOAD,
@@ -24,49 +24,58 @@ from tickmill.sources.bronze import (
     to_bronze,
     write_bronze,
 )
-from tickmill.sources.feeds import (
-    QUOTE_STATUSES,
-    TRADE_STATUSES,
-    keep_symbols,
-    parse_ok_quotes,
-    parse_ok_trades,
-    with_quote_status,
-    with_trade_status,
-)
+from tickmill.sources.feeds import quote_columns, trade_columns, watched_symbols, with_quote_status, with_trade_status
 from tickmill.streaming.dedupe import first_arrivals
 from tickmill.streaming.sources import state_partitions
 
-TRADE_METRICS = "trade_frame_status"
-QUOTE_METRICS = "quote_body_status"
+def _ok() -> Column:
+    return F.col("status") == "ok"
 
 
-def _observe(classified: DataFrame, statuses: list[str], name: str) -> DataFrame:
-    return classified.observe(name, *[F.count_if(F.col("status") == s).alias(s) for s in statuses])
+def _arrivals(parsed: DataFrame, key: list[str], arrival: list[str]) -> DataFrame:
+    """First arrivals of accepted messages by ``key``, and of rejected ones by ``status`` alone."""
+    keyed = parsed.withColumns({name: F.when(_ok(), F.col(name)) for name in key})
+    return first_arrivals(keyed, ["status", *key], arrival)
 
 
 def trade_landing_plan(frames: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Streaming plan of trades to land: ok, watched, first of their key in the stream."""
-    classified = _observe(with_trade_status(frames), TRADE_STATUSES, TRADE_METRICS)
-    watched = keep_symbols(parse_ok_trades(classified), watchlist, "binance")
-    return first_arrivals(watched, TRADE_KEY, ["ingested_at", "recv_seq"])
+    """Streaming plan of trades to land: watched and first of their key, with the rejected frames per status."""
+    parsed = with_trade_status(frames).select("status", "recv_seq", "ingested_at", *trade_columns())
+    on_list = normalise_symbol(F.col("symbol")) == F.col("_watch")
+    listed = parsed.join(watched_symbols(watchlist, "binance"), on_list, "left")
+    return _arrivals(listed.where(~_ok() | F.col("_watch").isNotNull()).drop("_watch"), TRADE_KEY, ["ingested_at", "recv_seq"])
 
 
 def quote_landing_plan(bodies: DataFrame) -> DataFrame:
-    """Streaming plan of quotes to land: ok and first of their key in the stream."""
-    classified = _observe(with_quote_status(bodies), QUOTE_STATUSES, QUOTE_METRICS)
-    return first_arrivals(parse_ok_quotes(classified), QUOTE_KEY, ["ingested_at", "poll_id"])
+    """Streaming plan of quotes to land: first of their key, with the rejected responses per status."""
+    parsed = with_quote_status(bodies).select("status", "poll_id", "ingested_at", *quote_columns())
+    return _arrivals(parsed, QUOTE_KEY, ["ingested_at", "poll_id"])
+
+
+def _hours(batch: DataFrame) -> list[str]:
+    """The ingest hours in which any message of the batch's keys has come in."""
+    hour = F.expr("INTERVAL 1 HOUR")
+    span = F.sequence(F.date_trunc("hour", "seen_from"), F.date_trunc("hour", "seen_to"), hour)
+    at = F.explode(F.concat(F.array("ingested_at"), F.coalesce(span, F.array().cast("array<timestamp>"))))
+    text = F.concat_ws(" ", ingest_date_text(F.col("at")), ingest_hour_text(F.col("at")))
+    return [row.hour for row in batch.select(at.alias("at")).select(text.alias("hour")).distinct().collect()]
 
 
-def _lander(root: str, source: str, payload: list[str], key: list[str]):
+def _lander(root: str, source: str, payload: list[str], key: list[str], stream: str):
+    """Lands micro-batches of the stream named ``stream``, under which its rejections are recorded."""
+
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch is used twice; caching it keeps the stateful plan from running twice.
+        # The batch is used several times; caching it keeps the stateful plan from running again.
         batch.persist()
         try:
-            hour = F.concat_ws(" ", ingest_date_text(F.col("ingested_at")), ingest_hour_text(F.col("ingested_at")))
-            hours = [r.h for r in batch.select(hour.alias("h")).distinct().collect()]
+            rejected = batch.where(~_ok()).select("status", "messages").collect()
+            if rejected:
+                record_rejected(spark, root, [(source, stream, row.status, row.messages) for row in rejected])
+            accepted = batch.where(_ok())
+            hours = _hours(accepted)
             if hours:
-                records = to_bronze(batch, source, payload)
+                records = to_bronze(accepted, source, payload)
                 landed = read_bronze_hours(spark, root, source, hours)
                 write_bronze(not_yet_landed(records, landed, key), root, source)
         finally:
@@ -94,7 +103,7 @@ def start_trade_landing(
 ) -> StreamingQuery:
     """Land a stream of raw trade frames in Bronze under ``root``; ``partitions`` sizes the key state."""
     plan = trade_landing_plan(frames, watchlist)
-    lander = _lander(root, "binance", TRADE_PAYLOAD, TRADE_KEY)
+    lander = _lander(root, "binance", TRADE_PAYLOAD, TRADE_KEY, checkpoint)
     return _start(plan, lander, checkpoint, "land_trades", available_now, partitions)
 
 
@@ -103,21 +112,5 @@ def start_quote_landing(
 ) -> StreamingQuery:
     """Land a stream of polled quote responses in Bronze under ``root``; ``partitions`` sizes the key state."""
     plan = quote_landing_plan(bodies)
-    lander = _lander(root, "alphavantage", QUOTE_PAYLOAD, QUOTE_KEY)
+    lander = _lander(root, "alphavantage", QUOTE_PAYLOAD, QUOTE_KEY, checkpoint)
     return _start(plan, lander, checkpoint, "land_quotes", available_now, partitions)
-
-
-def record_rejections(spark: SparkSession, query: StreamingQuery, root: str, source: str) -> None:
-    """Append the rejected-message counts of the query's recent micro-batches to the table next to Bronze.
-
-    Each count carries its micro-batch, so recording the same progress twice changes no total.
-    """
-    metric = TRADE_METRICS if source == "binance" else QUOTE_METRICS
-    rows = [
-        (source, f"{query.id}-{progress.batchId}", status, int(n))
-        for progress in query.recentProgress
-        if metric in (progress.observedMetrics or {})
-        for status, n in progress.observedMetrics[metric].asDict().items()
-        if status != "ok"
-    ]
-    record_rejected(spark, root, rows)
