@@ -11,7 +11,7 @@ from tickmill.plans.landing import landed_trades
 from tickmill.sources.bronze import rejected_messages
 from tickmill.sources.feeds import parse_ok_trades, with_trade_status
 from tickmill.streaming import landing
-from tickmill.streaming.dedupe import dedupe_stream
+from tickmill.streaming.dedupe import start_first_arrivals
 from tickmill.streaming.sources import file_stream
 
 SCHEMA = "recv_seq bigint, ingested_at timestamp, value string"
@@ -41,14 +41,14 @@ def _watchlist(spark, *symbols):
     return spark.createDataFrame(rows, "watch_id bigint, source string, symbol string, active boolean, added_at timestamp")
 
 
-def test_stream_dedupe_survives_restart(spark):
+def test_each_key_is_written_once_as_its_first_arrival_across_restarts(spark):
     run = tempfile.mkdtemp(prefix="tickmill-stream-")
     src, out, ck = os.path.join(run, "in"), os.path.join(run, "out"), os.path.join(run, "ck")
     for rows in BATCHES:
-        _drop(spark, src, rows)
-        plan = dedupe_stream(parse_ok_trades(with_trade_status(file_stream(spark, src, spark.createDataFrame([], SCHEMA).schema))), TRADE_KEY)
-        q = plan.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start()
-        q.awaitTermination()
+        for row in reversed(rows):  # one file for each message, the latest first
+            _drop(spark, src, [row])
+        trades = parse_ok_trades(with_trade_status(file_stream(spark, src, spark.createDataFrame([], SCHEMA).schema)))
+        start_first_arrivals(trades, TRADE_KEY, ["recv_seq"], out, ck, available_now=True, partitions=2).awaitTermination()
     got = sorted((r.recv_seq, r.symbol, r.trade_id, r.price) for r in spark.read.parquet(out).collect())
     assert got == [(1, "BTCUSDT", 1, "10"), (2, "BTCUSDT", 2, "1.0"), (6, "ETHUSDT", 1, "1.0"), (7, "XRPUSDT", 1, "1.0")]
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tickmill.streaming.sources import state_partitions
 
 
 def first_arrivals(stream: DataFrame, key: list[str], arrival: list[str]) -> DataFrame:
@@ -25,6 +28,43 @@ def first_arrivals(stream: DataFrame, key: list[str], arrival: list[str]) -> Dat
     return first.select(*own, "messages", "seen_from", "seen_to")
 
 
+def start_first_arrivals(
+    stream: DataFrame,
+    key: list[str],
+    arrival: list[str],
+    output: str,
+    checkpoint: str,
+    available_now: bool = False,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Write each key once to the Parquet folder ``output``, as its earliest row when it first comes in.
+
+    Each micro-batch overwrites its own ``batch_id`` folder, so a retried batch repeats nothing. A key with one
+    message so far is new; only the others are looked up among the keys of earlier batches.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            new = batch.where("messages = 1").select(*stream.columns)
+            again = batch.where("messages > 1").select(*stream.columns)
+            if batch_id:
+                kinds = new.withColumn("batch_id", F.lit(0)).schema
+                earlier = batch.sparkSession.read.schema(kinds).parquet(output).where(F.col("batch_id") < batch_id)
+                earlier = earlier.select(*[F.col(name).alias(f"_old_{name}") for name in key])
+                same = [F.col(name).eqNullSafe(F.col(f"_old_{name}")) for name in key]
+                again = again.join(earlier, same, "left_anti")
+            new.unionByName(again).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = first_arrivals(stream, key, arrival).writeStream.outputMode("update").foreachBatch(write)
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
+
+
 def dedupe_stream(
     stream: DataFrame, key: list[str], horizon: str | None = None, event_time: str | None = None
 ) -> DataFrame:
