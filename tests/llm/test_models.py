@@ -36,11 +36,14 @@ def test_toxicity_learns_pairs_that_single_words_miss(spark):
         insult, group = [(1, 1), (1, 0), (0, 1), (0, 0)][kind]
         return line(rng, WORDS["aa"], 15) + " blorp" * insult + " zonkers" * group
 
-    rows = [(text(n % 4), int(n % 4 == 0)) for n in range(1600)]
-    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame([(n, text(n % 4)) for n in range(1600)] + [(0, None), (None, "blorp"), (1, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(1600)] + [(2, None), (None, 1), (9999, 1)], "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels)
     held = spark.createDataFrame([(text(n % 4), int(n % 4 == 0)) for n in range(200)] + [(None, 0), ("", 0)], "text string, toxic int")
     found = held.select("toxic", toxicity_of(F.col("text"), model).alias("score")).collect()
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in found) >= 196
+    unlearned = held.select(toxicity_of(F.col("text"), fit_toxicity(docs, labels.limit(0))).alias("score"))
+    assert unlearned.where("score < 0.5").distinct().count() == 1
 
 
 def test_edits_match_the_usual_table():

@@ -52,7 +52,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels of four folds in five."""
     docs = documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(fold(5) != 0).select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(fold(5) != 0).select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     return docs.select("doc_id", (fold(5) == 0).alias("held_out"), toxicity_of(F.col("text"), model).alias("score")).select(
         "*", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

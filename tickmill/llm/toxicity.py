@@ -103,22 +103,34 @@ def train(texts: list[str], toxic: np.ndarray, importance: np.ndarray, factors:
     return ToxicityModel(place, float(base), weights, vectors)
 
 
-def fit_toxicity(labelled: DataFrame, texts: int = 3000, chars: int = 100_000) -> ToxicityModel:
-    """Train on ``labelled`` (``text``, ``toxic`` 0 or 1): at most ``texts`` rows of each class.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 3000, chars: int = 100_000) -> ToxicityModel:
+    """Train on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Texts over ``chars`` characters and rows with a null are left out of the training only. Without labels every
-    text gets the same score.
+    At most ``texts`` labels of each class are chosen first, so that only their texts leave the table. Texts over
+    ``chars`` characters and rows with a null are left out of the training only, and of rows that share a
+    ``doc_id`` one is used. Without labels every text gets the same score.
     """
-    rows = labelled.where(f"text is not null and toxic is not null and length(text) <= {chars}").select("text", "toxic")
-    sample, importance = [], []
+    usable = labels.where("doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    counts, chosen = {}, []
     for kind in (0, 1):
-        own = rows.where(F.col("toxic") == kind)
-        part = bounded_sample(own, texts)
-        sample += part
-        importance += [own.count() / max(len(part), 1)] * len(part)
-    if not sample:
+        own = usable.where(F.col("toxic") == kind)
+        counts[kind] = own.count()
+        chosen += bounded_sample(own, texts)
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, usable.schema))  # at most 2 * texts ids
+    rows = (
+        docs.where(f"length(text) <= {chars}")
+        .select("doc_id", "text")
+        .join(wanted, "doc_id")
+        .groupBy("toxic", "doc_id")
+        .agg(F.max("text").alias("text"))
+        .collect()
+    )
+    if not rows:
         return ToxicityModel(np.zeros(1 << BITS, np.int32), -5.0, np.zeros(1), np.zeros((1, 1)))
-    return train([row.text for row in sample], np.array([float(row.toxic) for row in sample]), np.array(importance))
+    rows.sort(key=lambda row: (row.toxic, row.doc_id))
+    toxic = np.array([row.toxic for row in rows], float)
+    share = {kind: counts[kind] / max((toxic == kind).sum(), 1) for kind in counts}
+    return train([row.text for row in rows], toxic, np.array([share[row.toxic] for row in rows]))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
