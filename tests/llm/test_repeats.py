@@ -36,6 +36,9 @@ def made_up_texts() -> list[tuple[int, str | None]]:
             copy[rng.randrange(len(copy))] = "#"
         texts.append("".join(copy)[rng.randrange(200) :])
     texts += [base] * 5 + [base + passage + base]
+    # Texts of their own that repeat themselves after about as many bytes as there are runs in a string.
+    texts += ["".join(rng.choice("bcdfghjk") for _ in range(period)) * 5 for period in (68, 69, 70)]
+    texts.append(("".join(rng.choice("lmnpqrst") for _ in range(68)) + "\n") * 3)
     order = list(range(len(texts)))
     rng.shuffle(order)
     return list(zip(order, texts))

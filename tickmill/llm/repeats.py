@@ -71,7 +71,7 @@ def contexts(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
     # Anchors are the places that are smallest for some string around them.
     padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
     anchors = np.flatnonzero(sliding(padded, width, np.maximum) == runs)
-    twice = np.flatnonzero((runs[anchors[1:]] == runs[anchors[:-1]]) & (np.diff(anchors) < width))
+    twice = np.flatnonzero((runs[anchors[1:]] == runs[anchors[:-1]]) & (np.diff(anchors) <= width))
     marks = np.zeros(len(least) + 1, np.int64)
     np.add.at(marks, np.maximum(anchors[twice] - width + 1, 0), 1)
     np.add.at(marks, np.minimum(anchors[twice + 1] + 1, len(least)), -1)
