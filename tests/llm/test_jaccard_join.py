@@ -7,7 +7,9 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tickmill.llm.jaccard_join import allocate, bands_up_to, group_near_copies, index_entries
+from tests.llm.splits import changing_splits
+from tickmill.llm import jaccard_join
+from tickmill.llm.jaccard_join import allocate, bands_up_to, drop_near_copies, group_near_copies, index_entries
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -66,6 +68,19 @@ def test_groups_match_comparing_all_pairs(spark, scratch):
     assert found == expected(texts)
 
 
+def test_rows_are_found_again_when_the_table_is_split_anew(spark, scratch, monkeypatch):
+    texts = made_up_texts()
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    with changing_splits(spark, monkeypatch, jaccard_join):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_copies(docs).collect()}
+    with changing_splits(spark, monkeypatch, jaccard_join):
+        kept = {r.doc_id: r.text for r in drop_near_copies(docs).collect()}
+    groups = expected(texts)
+    assert found == groups
+    assert kept == {i: texts[i] for i, (_, group) in groups.items() if i == group}
+
+
 @pytest.mark.parametrize("deletions", [False, True])
 def test_similar_sets_always_share_an_entry(deletions):
     rng = np.random.default_rng(2)

@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from tests.llm.splits import changing_splits
+from tickmill.llm import repeats
 from tickmill.llm.repeats import remove_repeats, repeated_strings
 
 
@@ -52,6 +54,16 @@ def test_removed_bytes_match_looking_up_every_string(spark, scratch):
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows} == expected(data, 100)
 
 
+def test_rows_are_found_again_when_the_table_is_split_anew(spark, scratch, monkeypatch):
+    rng = random.Random(3)
+    shared = "".join(rng.choice("abcdefgh") for _ in range(150))
+    data = [(i, f"{i:03}" * i + shared[i:] + f"{i:03}") for i in range(40)]
+    spark.createDataFrame(data, "doc_id long, text string").repartition(8).write.parquet(scratch + "/docs")
+    with changing_splits(spark, monkeypatch, repeats):
+        rows = remove_repeats(spark.read.parquet(scratch + "/docs")).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows} == expected(data, 100)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_repeated_strings_match_a_lookup(seed):
     rng = random.Random(seed)

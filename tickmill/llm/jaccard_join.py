@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmill.llm.components import connected_components
-from tickmill.llm.steps import written
+from tickmill.llm.steps import numbered, written
 from tickmill.llm.words import mix, shingle_sets, slices
 from tickmill.session import new_run_dir
 
@@ -147,13 +147,16 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
     group, with that id. Texts with fewer than
     ``words`` words have all their words as one shingle. A text without words, or null, is linked with nothing.
     Equal rows are linked like any others; a null id is only given to groups in which every id is null. Other
-    columns are ignored. ``docs`` must give the same rows in the same order when read again.
+    columns are ignored. ``docs`` is read once.
     """
-    spark = docs.sparkSession
-    root = new_run_dir(spark, "near-copies")
+    root = new_run_dir(docs.sparkSession, "near-copies")
+    return _groups(numbered(docs.select("doc_id", "text"), f"{root}/rows"), root, similarity, words)
+
+
+def _groups(rows: DataFrame, root: str, similarity: float, words: int) -> DataFrame:
+    """``group_near_copies`` for written ``rows`` (``doc_id``, ``text``, ``row_no``), with its steps in ``root``."""
     limit = Fraction(similarity).limit_denominator(1000)
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_no"))
-    total, longest = docs.agg(F.count("*"), F.max(F.length("text"))).first()
+    total, longest = rows.agg(F.count("*"), F.max(F.length("text"))).first()
     begins = bands_up_to(int((longest or 0) / float(limit)) + 2)
     plans = [allocate(a, b, limit, 1 + total // 10) for a, b in zip(begins, begins[1:])]
 
@@ -269,5 +272,8 @@ def group_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5)
 
 def drop_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
     """Keep one row of each group of near-duplicate ``docs``, with all columns; see ``group_near_copies``."""
-    kept = group_near_copies(docs, similarity, words).where("kept").select(F.col("row_no").alias("_row_no"))
-    return docs.withColumn("_row_no", F.monotonically_increasing_id()).join(kept, "_row_no", "left_semi").drop("_row_no")
+    root = new_run_dir(docs.sparkSession, "near-copies")
+    rows = numbered(docs, f"{root}/rows", "_row_no")
+    groups = _groups(rows.select("doc_id", "text", F.col("_row_no").alias("row_no")), root, similarity, words)
+    kept = groups.where("kept").select(F.col("row_no").alias("_row_no"))
+    return rows.join(kept, "_row_no", "left_semi").drop("_row_no")

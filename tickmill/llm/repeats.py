@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmill.llm.steps import written
+from tickmill.llm.steps import numbered, written
 from tickmill.llm.suffix_groups import suffix_array
 from tickmill.llm.words import mix, prefix_sums, slices, text_bytes
 from tickmill.session import new_run_dir
@@ -212,10 +212,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     the input) or before it in the same document; the two may overlap. Strings are judged on the input and never
     cross documents. Returns ``doc_id``, ``kept`` (the remaining UTF-8 bytes, where a character may be cut),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs) for every row. A null text is empty. Other
-    columns are ignored. ``docs`` must give the same rows in the same order when read again.
+    columns are ignored. ``docs`` is read once.
     """
     root = new_run_dir(docs.sparkSession, "repeats")
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_no"))
+    rows = numbered(docs.select("doc_id", "text"), f"{root}/rows")
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

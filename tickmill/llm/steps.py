@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Removes the shuffle files of a query once it has ended.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,3 +23,12 @@ def written(step: DataFrame, path: str) -> DataFrame:
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(step.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, path: str, name: str = "row_no") -> DataFrame:
+    """Write ``rows`` with their places as column ``name`` to ``path`` and return them as read from there.
+
+    How a table is split, and so the number of a row, can change whenever it is read again, for instance with the
+    number of live executors. Steps that find rows again by number must all read the same written numbers.
+    """
+    return written(rows.withColumn(name, F.monotonically_increasing_id()), path)
