@@ -28,8 +28,12 @@ FORMS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-#: Strings that can be random: long, and with letters as well as digits.
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: Strings that can be random: all long runs in one of the two widest encodings that lie in no longer run of the other.
+#: An equals sign only ends them, so that a value is judged without the name before it.
+TOKENS = [
+    r"(?<![A-Za-z0-9+/])(?:(?=[A-Za-z0-9]*[+/])[A-Za-z0-9+/]{20,}|(?<![_-])[A-Za-z0-9]{20,}+(?![_-]))=*",
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9]*[_-])[A-Za-z0-9_-]{20,}=*",
+]
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Encodings from the narrowest to the widest, with their alphabets in the order of their values.
 ENCODINGS = [
@@ -163,7 +167,8 @@ def encoding_alphabet(token: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """Long strings with letters and digits in one encoding, as (start, end, n, cell); cell: evidence against random."""
-    mixed = F.filter(matches(text, TOKEN), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
+    found = F.concat(*[F.coalesce(matches(text, token), F.array().cast("array<struct<start:int,value:string>>")) for token in TOKENS])
+    mixed = F.filter(found, lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
 
     def encoded(m: Column) -> Column:
         return F.struct(
@@ -212,7 +217,8 @@ def find_secrets(docs: DataFrame, share: float = 0.01) -> DataFrame:
     Returns ``doc_id`` and ``spans``, an array of (start, rank, end, kind) in code points with exclusive ends,
     in order, for every row. The kinds are ``assign`` (a value given to a password, secret, token or key),
     ``access`` (a cloud access key id), ``hex`` (long lower-case hexadecimal) and ``random`` (a string that the
-    test battery does not tell from random and that meets no span of the other kinds). ``share`` bounds the
+    test battery does not tell from random and that meets no span of the other kinds; two of them can overlap
+    where a text changes from one encoding to another). ``share`` bounds the
     truly random strings among those set aside as natural. A null text counts as empty and has no spans;
     repeated rows each get their own result; other columns are ignored.
     """
