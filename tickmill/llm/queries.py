@@ -11,13 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmill.llm.alignment import align_tokenizers, count_links
 from tickmill.llm.exact_copies import group_copies
 from tickmill.llm.jaccard_join import group_near_copies
 from tickmill.llm.language import fit_languages, language_of
 from tickmill.llm.leaks import leaks_in
 from tickmill.llm.packing import pack_documents
+from tickmill.llm.personal import KINDS, find_personal_data
 from tickmill.llm.repeated_lines import drop_repeated_lines
 from tickmill.llm.repeats import remove_repeats
+from tickmill.llm.resampling import resample
 from tickmill.llm.secrets import find_secrets
 from tickmill.llm.toxicity import fit_toxicity, toxicity_of
 from tickmill.session import prepare
@@ -91,19 +94,36 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds credentials: known forms, and strings that look random."""
     found = find_secrets(documents(spark, data_dir))
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *span_columns(["assign", "access", "hex"], known))
+
+
+def span_columns(kinds: list[str], known: Column) -> list[Column]:
+    """The number of ``known`` spans of each kind, a digest of these spans, and all ``spans`` as text."""
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def number(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    known = F.filter("spans", lambda s: s["kind"] != "random")
-    return found.select(
-        "doc_id",
-        number("assign"),
-        number("access"),
-        number("hex"),
-        F.sha2(joined(known), 256).alias("base_sha256"),
-        joined(F.col("spans")).alias("spans"),
-    )
+    return [*map(number, kinds), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")]
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: known forms, and what looks and is used like them."""
+    found = find_personal_data(documents(spark, data_dir))
+    return found.select("doc_id", *span_columns(KINDS, F.filter("spans", lambda s: s["known"])))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece vocabulary line up in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return count_links(align_tokenizers(documents(spark, data_dir), *files).select("*", digest).drop("groups"))
+
+
+def benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn to resemble the benchmark items in their words."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return resample(documents(spark, data_dir), items, percent=10, longest=1, buckets=10_000, least_words=20, seed="2024")
