@@ -86,7 +86,7 @@ def known_spans(text: Column) -> Column:
 
 def features(match: Column, address: bool) -> list[Column]:
     """The features of a proposal, in the order of ``FEATURES``."""
-    value, before, after = match["value"], F.lower(match["before"]), match["after"]
+    value, before, after = match["value"], match["before"], match["after"]
     # The country code is no part of a proposal, and must not tell the known from the unknown.
     before = F.regexp_replace(before, r"\+[0-9]{1,3}[\x20.-]?$", "")
     count = F.char_length(digits(value))
@@ -97,7 +97,7 @@ def features(match: Column, address: bool) -> list[Column]:
         kind = F.when(value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), 1).when(count >= 13, 2).otherwise(3)
         shape = F.when(value.contains("("), 3).when(value.contains("."), 2).when(value.rlike(r"[\x20/-]"), 1).otherwise(0)
         valid = F.when(kind == 1, is_valid(value, 1)).when(kind == 2, F.call_function("luhn_check", digits(value))).otherwise(count.between(9, 12))
-    cue = reduce(lambda found, rank: found | ((kind == rank) & before.rlike(CUES[rank])), range(len(CUES)), F.lit(False))
+    cue = reduce(lambda found, rank: found | ((kind == rank) & before.rlike(f"(?i){CUES[rank]}")), range(len(CUES)), F.lit(False))
     return [
         kind,
         F.least(count, F.lit(20)),
@@ -105,7 +105,7 @@ def features(match: Column, address: bool) -> list[Column]:
         shape,
         valid.cast("int"),
         cue.cast("int"),
-        before.rlike(OTHER_CUES).cast("int"),
+        before.rlike(f"(?i){OTHER_CUES}").cast("int"),
         before.rlike(r"[^\s(\[\"']$").cast("int"),
         F.when(after.rlike(r"^(?:\s|$)"), 0).when(after.rlike(r"^[.,;:!?)\]\"']"), 1).otherwise(2),
     ]
