@@ -12,6 +12,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,10 @@ def byte_letters() -> dict[str, int]:
 
 
 class Tokens:
-    """The bytes and the decimal ids of a vocabulary, for looking up many tokens at once."""
+    """The bytes of a vocabulary, for looking up many tokens at once.
+
+    ``encode`` gives the ids of some texts in a row, and how many each text has.
+    """
 
     def __init__(self, pieces: dict[int, bytes]):
         size = max(pieces) + 1
@@ -60,8 +64,9 @@ class ByteLevel(Tokens):
         ranks = {token: i for i, token in vocabulary.items()}
         self.encoding = tiktoken.Encoding(path, pat_str=CHUNKS, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + text) for text in texts]
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [self.encoding.encode_to_numpy(" " + text, disallowed_special=()) for text in texts]
+        return np.concatenate([np.empty(0, np.int64), *found]), np.array([len(ids) for ids in found], np.int64)
 
 
 class Pieces(Tokens):
@@ -78,8 +83,10 @@ class Pieces(Tokens):
 
         super().__init__({i: piece(i) for i in range(self.model.get_piece_size())})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.model.encode(texts, num_threads=1)
+        sizes = np.array([len(ids) for ids in found], np.int64)
+        return np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum())), sizes
 
 
 @lru_cache(maxsize=4)
@@ -124,11 +131,10 @@ def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     return in_a, in_a + np.repeat(np.array(shifts, np.int64), sizes)
 
 
-def token_ends(tokens: Tokens, encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def token_ends(tokens: Tokens, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids in a row, the bytes up to the end of each, and the number of ids before each text (and in all)."""
-    counts = np.concatenate([[0], np.cumsum([len(ids) for ids in encoded])]).astype(np.int64)
-    ids = np.fromiter((i for own in encoded for i in own), np.int64, int(counts[-1]))
-    return ids, np.cumsum(tokens.lengths[ids]), counts
+    ids, sizes = tokens.encode(texts)
+    return ids, np.cumsum(tokens.lengths[ids]), np.concatenate([[0], np.cumsum(sizes)])
 
 
 def joined_bytes(tokens: Tokens, ids: np.ndarray) -> np.ndarray:
@@ -181,7 +187,7 @@ def align_texts(texts: pa.Array, first: Tokens, second: Tokens) -> dict[str, pa.
     while True:
         rows = np.flatnonzero(usable)
         own = [all_texts[row] for row in rows]
-        (a, ends_a, counts_a), (b, ends_b, counts_b) = (token_ends(t, t.encode(own)) for t in (first, second))
+        (a, ends_a, counts_a), (b, ends_b, counts_b) = (token_ends(t, own) for t in (first, second))
         right = faithful(first, a, counts_a, own) & faithful(second, b, counts_b, own)
         if right.all():
             break

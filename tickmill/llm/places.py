@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: Values that one array holds while running totals are built; longer arrays are handled in blocks.
 BLOCK = 200
+#: The type of ``matches``.
+MATCHES = "array<struct<start:int,value:string,before:string,after:string>>"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmill.llm.places import MATCHES, matches
 from tickmill.session import new_run_dir
 
 #: Known forms in the order in which they are listed: kind, pattern, group that holds the value, least length of it.
@@ -53,27 +54,6 @@ CELLS, LAST_CELL = 8, 400
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All leftmost, non-overlapping matches with their places: array of (start, value), in code points."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.zip_with(
-        F.split(text, pattern, -1), found, lambda gap, value: F.struct(F.char_length(gap).alias("gap"), value.alias("value"))
-    )
-    walk = F.aggregate(
-        F.filter(pieces, lambda piece: piece["value"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.lit(None).cast("array<struct<start:int,value:string>>").alias("out")),
-        lambda state, piece: F.struct(
-            (state["at"] + piece["gap"] + F.char_length(piece["value"])).alias("at"),
-            F.concat(
-                F.coalesce(state["out"], F.array().cast("array<struct<start:int,value:string>>")),
-                F.array(F.struct((state["at"] + piece["gap"]).alias("start"), piece["value"].alias("value"))),
-            ).alias("out"),
-        ),
-        lambda state: state["out"],
-    )
-    return F.when(text.rlike(pattern), walk)
-
-
 def form_spans(text: Column, rank: int) -> Column:
     """Spans of one known form whose value is long enough."""
     kind, pattern, group, least = FORMS[rank]
@@ -167,7 +147,7 @@ def encoding_alphabet(token: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """Long strings with letters and digits in one encoding, as (start, end, n, cell); cell: evidence against random."""
-    found = F.concat(*[F.coalesce(matches(text, token), F.array().cast("array<struct<start:int,value:string>>")) for token in TOKENS])
+    found = F.concat(*[F.coalesce(matches(text, token), F.array().cast(MATCHES)) for token in TOKENS])
     mixed = F.filter(found, lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
 
     def encoded(m: Column) -> Column:
