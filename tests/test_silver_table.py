@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickmill.operators.bars import SILVER_COLUMNS
-from tickmill.sources.silver import Lakehouse, replace_source, seed_silver
+from tickmill.sources.silver import Lakehouse, replace_source, seed_silver, undo_refresh
 
 SCHEMA = (
     "window_start timestamp, window_end timestamp, symbol string, avg_price double, price_volatility double, "
@@ -72,3 +72,39 @@ def test_empty_stale_table_is_replaced_and_full_table_kept(spark):
 def test_source_name_is_checked(spark, lake):
     with pytest.raises(ValueError):
         replace_source(spark, lake.silver_table, bars(spark, []), "x'; DROP TABLE t; --")
+
+
+def test_undo_brings_back_one_source_only(spark, lake):
+    before = rows(spark, lake)
+    replace_source(spark, lake.silver_table, bars(spark, [("A", 3, 9.0, "binance")]), "binance")
+    replace_source(spark, lake.silver_table, bars(spark, [("A", 4, 8.0, "binance")]), "binance")
+    replace_source(spark, lake.silver_table, bars(spark, [("IBM", 5, 7.0, "alphavantage")]), "alphavantage")
+    undo_refresh(spark, lake.silver_table, "binance")
+    assert [(r[2], r[3]) for r in rows(spark, lake) if r[9] != "legacy_csv"] == [("A", 9.0), ("IBM", 7.0)]
+    undo_refresh(spark, lake.silver_table, "binance")
+    undo_refresh(spark, lake.silver_table, "alphavantage")
+    assert rows(spark, lake) == before
+    with pytest.raises(ValueError):
+        undo_refresh(spark, lake.silver_table, "binance")
+
+
+def test_undoing_the_first_bars_of_a_source_removes_it(spark, lake):
+    before = rows(spark, lake)
+    replace_source(spark, lake.silver_table, bars(spark, [("N", 3, 9.0, "new")]), "new")
+    undo_refresh(spark, lake.silver_table, "new")
+    assert rows(spark, lake) == before
+
+
+def test_a_reader_keeps_the_bars_it_began_with(spark, lake):
+    reader = spark.table(lake.silver_table).where("source = 'binance'")
+    assert reader.count() == 2
+    replace_source(spark, lake.silver_table, bars(spark, [("A", 3, 9.0, "binance")]), "binance")
+    assert sorted(r.avg_price for r in reader.collect()) in ([1.0, 2.0], [9.0])
+
+
+def test_a_refresh_that_stops_changes_nothing(spark, lake):
+    before = rows(spark, lake)
+    broken = bars(spark, [("A", 3, 9.0, "binance")]).withColumn("avg_price", F.raise_error(F.lit("stop")).cast("double"))
+    with pytest.raises(Exception, match="stop"):
+        replace_source(spark, lake.silver_table, broken, "binance")
+    assert rows(spark, lake) == before

@@ -16,7 +16,7 @@ from tickmill.operators.dedupe import drop_landed_replays
 from tickmill.operators.ticks import to_ticks
 from tickmill.session import prepare
 from tickmill.sources import bronze
-from tickmill.sources.silver import Lakehouse, register_table, replace_source, seed_silver, sync_table
+from tickmill.sources.silver import Lakehouse, register_table, replace_source, seed_silver, sync_table, undo_refresh
 from tickmill.sources.specs import SOURCES
 from tickmill.sources.tables import read_table
 
@@ -129,6 +129,20 @@ def late_data_recompute(spark: SparkSession, data_dir: str, cut: datetime = LATE
     return _silver(spark, lake)
 
 
+def silver_rollback(spark: SparkSession, data_dir: str, cut: datetime = LATE_DATA_CUT) -> DataFrame:
+    """Refresh trades twice and quotes once, then undo the latest refresh of the trades.
+
+    The first refresh has only the lines landed before ``cut``; its trade bars come back, the new quote bars stay.
+    """
+    lake, lines = _seeded(spark, data_dir, "rollback")
+    landed_at = parse_iso_instant(F.get_json_object(F.col("line"), "$.ingested_at"))
+    refresh_silver(spark, lake.silver_table, lines.where(landed_at < F.lit(cut)), "binance")
+    refresh_silver(spark, lake.silver_table, lines, "binance")
+    refresh_silver(spark, lake.silver_table, lines, "alphavantage")
+    undo_refresh(spark, lake.silver_table, "binance")
+    return _silver(spark, lake)
+
+
 def silver_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade bars a refresh would add, remove or change, without writing anything."""
     prepare(spark)

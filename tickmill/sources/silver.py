@@ -1,11 +1,10 @@
 """Storage of one deployment: Bronze folder, Silver table, Gold star and audit tables.
 
-Silver is a Parquet table partitioned by ``source``. Replacing one source is
-a static partition overwrite: the source's partition is cleared and
-rewritten even when the new batch is empty, and the other sources' files are
-never touched. Parquet has no transaction log, so a reader running at the same
-moment can see the partition half written; a table format with atomic
-replace would close that gap.
+Silver is a Parquet table partitioned by ``source``. Replacing one source
+writes its bars to a new folder and then points the source's partition there,
+even when the new batch is empty. Readers see all bars from before or all bars
+from after, the other sources' files are never touched, and the previous bars
+stay in their folder, so that a refresh can be undone.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickmill.session import new_run_dir, run_token
+from tickmill.sources.versions import new_version, switch, undo
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -150,20 +150,17 @@ def replace_source(
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_ddl(StructType(extra))})")
     data_cols = [f for f in spark.table(table).schema.fields if f.name != "source"]
     have = set(bars.columns)
-    view = f"_batch_{run_token()}"
-    bars.createOrReplaceTempView(view)
-    select = ", ".join(
-        f"`{f.name}`" if f.name in have else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-        for f in data_cols
-    )
-    try:
-        # REBALANCE lets adaptive execution size the files of the partition.
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (source = '{source}') "
-            f"SELECT /*+ REBALANCE */ {select} FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    select = [F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType).alias(f.name) for f in data_cols]
+    folder = new_version(spark, table)
+    # The rebalance lets adaptive execution size the files of the partition.
+    bars.select(*select).hint("rebalance").write.parquet(folder)
+    switch(spark, table, {"source": source}, folder)
+    return spark.table(table)
+
+
+def undo_refresh(spark: SparkSession, table: str, source: str) -> DataFrame:
+    """Bring back the bars that one source had before its latest replacement; other sources stay as they are."""
+    undo(spark, table, {"source": _check_value(source)})
     return spark.table(table)
 
 
