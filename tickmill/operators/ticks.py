@@ -23,13 +23,17 @@ def trade_ticks(scanned: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def quote_ticks(scanned: DataFrame) -> DataFrame:
-    """Quotes: the poll's ingest time is the event time; quantity is the running daily volume."""
+def quote_ticks(scanned: DataFrame, *extra: str) -> DataFrame:
+    """Quotes: the poll's ingest time is the event time; quantity is the running daily volume.
+
+    Columns named in ``extra`` are carried along.
+    """
     return scanned.where(F.col("symbol").isNotNull()).select(
         parse_iso_instant(F.col("ingested_at")).alias("event_time"),
         "symbol",
         parse_number(F.col("price")).alias("price"),
         parse_number(F.col("volume")).alias("quantity"),
+        *extra,
     )
 
 

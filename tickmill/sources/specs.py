@@ -25,7 +25,7 @@ class SourceSpec:
     name: str
     payload: StructType  # fixed Bronze payload schema, never inferred
     dedupe_key: list[str]  # first arrival wins per key
-    ticks: Callable[[DataFrame], DataFrame]  # scanned Bronze rows -> event_time, symbol, price, quantity
+    ticks: Callable[..., DataFrame]  # scanned Bronze rows -> event_time, symbol, price, quantity, other columns asked for
     volume: str  # how quantity adds up in a bar: "sum" of sizes or "max" of a running total
 
 
