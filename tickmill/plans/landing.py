@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmill.operators.dedupe import QUOTE_KEY, TRADE_KEY, dedupe_quotes, dedupe_trades
-from tickmill.session import new_run_dir, prepare, run_token
+from tickmill.session import new_run_dir, prepare
 from tickmill.sources.bronze import (
     QUOTE_PAYLOAD,
     TRADE_PAYLOAD,
     TRADE_WRITTEN,
     ingest_fields,
-    landed_before,
-    not_yet_landed,
     read_bronze,
     record_rejected,
     rejected_messages,
@@ -31,6 +29,7 @@ from tickmill.sources.feeds import (
     with_quote_status,
     with_trade_status,
 )
+from tickmill.sources.ledger import not_in_ledger
 from tickmill.sources.silver import Lakehouse
 from tickmill.sources.tables import read_table
 
@@ -51,7 +50,7 @@ class LandingResult:
 
 
 def _land(records: DataFrame, root: str, source: str, key: list[str]) -> None:
-    write_bronze(not_yet_landed(records, landed_before(records, root, source), key), root, source)
+    write_bronze(not_in_ledger(records, root, source, key), root, source)
 
 
 def _stage(spark: SparkSession, parsed: DataFrame, name: str) -> tuple[DataFrame, str]:
@@ -68,7 +67,9 @@ def _stage(spark: SparkSession, parsed: DataFrame, name: str) -> tuple[DataFrame
 def _record_rejections(spark: SparkSession, staged: DataFrame, root: str, source: str, batch: str | None) -> dict[str, int]:
     counts = staged.where(F.col("status") != "ok").groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
     rejected = {r.status: int(r.messages) for r in counts.collect()}
-    batch = batch or run_token()
+    # Without a name, a batch is known by its messages, so that one landed again counts once.
+    messages, content = staged.agg(F.count("*"), F.bit_xor(F.xxhash64(*staged.columns))).first()
+    batch = batch or f"{messages}-{content}"
     record_rejected(spark, root, [(source, batch, status, n) for status, n in sorted(rejected.items())])
     return rejected
 
@@ -84,8 +85,8 @@ def land_trades(spark: SparkSession, frames: DataFrame, watchlist: DataFrame, ro
     """Validate, parse, filter to the watchlist, drop replays and append trades to Bronze.
 
     Rejected frames are counted per status and appended to
-    ``<root>/_rejections``. A trade that landed in any earlier run is not written again. Give a retried batch the same
-    name as ``batch``, so that its rejections count once.
+    ``<root>/_rejections``. A trade that landed in any earlier run is not written again. The rejections of a retried
+    batch count once; ``batch`` names it, which by default is known by its messages.
     """
     prepare(spark)
     classified = with_trade_status(frames)

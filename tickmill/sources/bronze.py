@@ -163,31 +163,6 @@ def read_bronze_hours(spark: SparkSession, root: str, source: str, hours: list[s
     return df.where(F.concat_ws(" ", F.col("ingest_date"), F.col("ingest_hour")).isin(hours))
 
 
-def first_possible_day(source: str) -> Column:
-    """The first UTC day on which a record can have landed, as text; empty if the record does not tell.
-
-    No trade lands before it is made and no quote before its trading day. One day is allowed for clocks that
-    run ahead and for exchanges east of UTC.
-    """
-    if source == "binance":
-        ms = F.col("payload.trade_time_ms")
-        day = F.when(ms.between(0, 253_402_300_799_999), F.timestamp_millis(ms)).cast("date")
-    else:
-        day = F.col("payload.latest_trading_day").try_cast("date")
-    return F.coalesce(F.date_format(F.date_sub(day, 1), "yyyy-MM-dd"), F.lit(""))
-
-
-def landed_before(records: DataFrame, root: str, source: str) -> DataFrame:
-    """Every landed record that one of ``records`` can repeat, however long ago it landed.
-
-    Starts at the earliest day that the records allow; one record that does not tell its day makes it the whole log.
-    """
-    since = records.agg(F.min(first_possible_day(source))).first()[0]
-    return read_bronze(records.sparkSession, root, source).where(
-        (F.col("ingest_date") >= F.lit(since or "")) | F.col("ingest_date").isNull()
-    )
-
-
 def not_yet_landed(records: DataFrame, landed: DataFrame, key: list[str]) -> DataFrame:
     """Records whose payload key is not among those of the ``landed`` records."""
     keys = landed.select(*[F.col(f"payload.{k}").alias(f"_l_{k}") for k in key])
