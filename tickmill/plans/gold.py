@@ -30,11 +30,13 @@ HISTORY_START = datetime(2026, 3, 6, tzinfo=timezone.utc)
 HISTORY_END = datetime(2026, 3, 13, tzinfo=timezone.utc)
 
 
-def publish_gold(spark: SparkSession, lake: Lakehouse, silver_table: str) -> Star:
+def publish_gold(spark: SparkSession, lake: Lakehouse, silver_table: str, cluster: str | None = None) -> Star:
     """Publish staging as a view over Silver and fully rebuild the three star tables.
 
     The dimensions are written first and the fact joins the written tables,
     so the planner sees their real sizes when it picks join strategies.
+    ``cluster`` is an SQL expression over ``asset_id``; the fact is then also
+    partitioned by it, as an additional last column named ``cluster``.
     """
     prepare(spark)
     view = lake.gold(STAGING_VIEW)
@@ -45,12 +47,12 @@ def publish_gold(spark: SparkSession, lake: Lakehouse, silver_table: str) -> Sta
     assets, times = spark.table(lake.gold("dim_asset")), spark.table(lake.gold("dim_time"))
     # Rebalanced on the asset (a hot asset is split) and sorted by asset and minute within each
     # file, so a lookup of one asset reads few files and skips the other row groups.
-    fact = (
-        star.build_fact(staging, assets, times)
-        .hint("rebalance", "asset_id")
-        .sortWithinPartitions("asset_id", "time_id")
-    )
-    fact.write.mode("overwrite").saveAsTable(lake.gold("fct_price_ticks"))
+    fact = star.build_fact(staging, assets, times).hint("rebalance", "asset_id")
+    if cluster:
+        fact = fact.withColumn("cluster", F.expr(cluster)).sortWithinPartitions("cluster", "asset_id", "time_id")
+        fact.write.mode("overwrite").partitionBy("cluster").saveAsTable(lake.gold("fct_price_ticks"))
+    else:
+        fact.sortWithinPartitions("asset_id", "time_id").write.mode("overwrite").saveAsTable(lake.gold("fct_price_ticks"))
     return published_star(spark, lake)
 
 
