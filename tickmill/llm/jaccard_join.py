@@ -38,8 +38,9 @@ BAND = 1.5
 SHARED = 0.02
 #: Apart from the first entries: those of clustered sets, and those of their single shingles.
 CLUSTERED, SINGLES = 1 << 20, 1 << 21
-#: Longs in the sketch of a set: for each of 256 parts of the universe, whether it has an odd number of shingles.
-SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
+#: Longs in the sketch of a set: for each of 1024 parts of the universe, whether it has an odd number of shingles.
+#: That many parts tell apart unrelated sets of up to some 2,300 shingles.
+SKETCH = [f"sketch_{part}" for part in range(16)]
 
 
 def bands_up_to(size: int) -> list[int]:
@@ -98,7 +99,8 @@ def signatures(values: np.ndarray, below: int, band: int, segments: int, deletio
 
 def sketch(values: np.ndarray) -> np.ndarray:
     """The sketch of a set; two sets differ in at least as many shingles as their sketches in bits."""
-    odd = np.bincount((values & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    parts = 64 * len(SKETCH)
+    odd = np.bincount((values % np.uint64(parts)).astype(np.int64), minlength=parts) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
