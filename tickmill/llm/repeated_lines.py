@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmill.llm.steps import written
 from tickmill.session import new_run_dir
 
 BLANKS = " \t\n\x0b\f\r"
@@ -80,10 +81,25 @@ class LineRuns:
             level += 1
 
 
-def count_lines(docs: DataFrame, *by: str) -> DataFrame:
-    """Distinct line digests of ``docs`` with the number of rows that hold them, for each value of ``by``."""
+def row_key() -> Column:
+    """Stands for a row's content: equal rows share a key and so the same decisions."""
+    return F.struct(F.xxhash64("doc_id", "text").alias("a"), F.hash("text", "doc_id").alias("b"))
+
+
+def digested(docs: DataFrame) -> DataFrame:
+    """The ``_row`` key of every row with the digests of its ``lines``, which stand for the text in all later steps."""
+    return docs.select(row_key().alias("_row"), line_digests(F.col("text")).alias("lines"))
+
+
+def count_lines(docs: DataFrame) -> DataFrame:
+    """Distinct line digests of ``docs`` with the number of rows that hold them."""
+    return count_digests(digested(docs))
+
+
+def count_digests(digests: DataFrame, *by: str) -> DataFrame:
+    """``count_lines`` for ``digested`` rows, for each value of ``by``."""
     return (
-        docs.select(*by, F.explode(F.array_distinct(line_digests(F.col("text")))).alias("line"))
+        digests.select(*by, F.explode(F.array_distinct("lines")).alias("line"))
         .where("line is not null")
         .groupBy(*by, "line.digest", "line.check")
         .agg(F.count("*").alias("n_docs"))
@@ -96,26 +112,27 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) -
     Keeps the rows and columns of ``docs`` (``doc_id``, ``text`` and any others) with the shortened ``text``,
     and adds ``n_lines`` (before dropping) and ``n_dropped``, replacing columns of these names. Blank lines are
     never dropped. Each row counts as a document, also a repeated one. A null text becomes the empty text. A
-    document that loses all lines stays with an empty text. The table is counted in ``batches`` batches.
+    document that loses all lines stays with an empty text. The table is counted in ``batches`` batches. Texts are
+    split and hashed once, and only the digests are written and shuffled.
     """
     spark = docs.sparkSession
     root = new_run_dir(spark, "lines")
-    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).alias("batch")
-    count_lines(docs.select(batch, "text"), "batch").write.partitionBy("batch").parquet(f"{root}/batches")
+    digests = written(digested(docs), f"{root}/digests")
+    batch = F.pmod(F.col("_row.a"), F.lit(batches)).alias("batch")
+    count_digests(digests.select(batch, "lines"), "batch").write.partitionBy("batch").parquet(f"{root}/batches")
     counted = spark.read.schema("digest long, check int, n_docs long, batch int").parquet(f"{root}/batches")
     runs = LineRuns(spark, root, min_docs)
     for number in range(batches):
         runs.add(counted.where(F.col("batch") == number).drop("batch"))
-    return drop_lines(docs, runs.frequent())
+    return drop_lines(docs, digests, runs.frequent())
 
 
-def drop_lines(docs: DataFrame, frequent: DataFrame) -> DataFrame:
+def drop_lines(docs: DataFrame, digests: DataFrame, frequent: DataFrame) -> DataFrame:
     """Drop the lines whose ``digest, check`` is in ``frequent``; see ``drop_repeated_lines`` for the result.
 
-    Only digests travel to the join with ``frequent``. Equal rows share a key and so the same decisions.
+    ``digests`` are the ``digested`` rows of ``docs``. Only they travel to the join with ``frequent``.
     """
-    key = F.struct(F.xxhash64("doc_id", "text").alias("a"), F.hash("text", "doc_id").alias("b"))
-    lines = docs.select(key.alias("_row"), F.posexplode(line_digests(F.col("text"))).alias("line_no", "line"))
+    lines = digests.select("_row", F.posexplode("lines").alias("line_no", "line"))
     found = frequent.withColumn("drop", F.lit(True))
     flags = (
         lines.select("_row", "line_no", "line.digest", "line.check")
@@ -129,7 +146,7 @@ def drop_lines(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     own = [name for name in docs.columns if name not in ("text", "n_lines", "n_dropped")]
     rest = [F.col(f"`{name}`") for name in own]
     return (
-        docs.select(*rest, F.col("text"), key.alias("_row"))
+        docs.select(*rest, F.col("text"), row_key().alias("_row"))
         .join(flags, "_row", "left")
         .select(
             *rest,
