@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ SLICE = 2_000_000
 class ChunkEncoder:
     """Encodes texts chunk by chunk between spaces, each distinct chunk once.
 
-    Exact for tokenizers that drop white space and never join tokens across it.
+    Exact for tokenizers that drop white space and never join tokens across it. If the tokenizer ignores case, so do
+    the chunks; if it parts words from the full stops and commas after them, these are chunks of their own.
     """
 
     def __init__(self, path: str):
@@ -37,6 +39,9 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = normal is not None and normal.normalize_str("AZ") == "az"
+        self.parts_stops = parts is not None and [piece.strip() for piece, _ in parts.pre_tokenize_str("az.,b,")][:2] == ["az", ".,"]
         self._clear()
 
     def _clear(self) -> None:
@@ -54,14 +59,21 @@ class ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text begins and ends in them."""
-        chunks = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
+        spaced = pc.replace_substring(texts.cast(pa.large_string()), "\n", " ")
+        if self.ignores_case:
+            spaced = pc.ascii_lower(spaced)
+        if self.parts_stops:
+            spaced = pc.replace_substring_regex(spaced, r"([A-Za-z])([.,])", r"\1 \2")
+        chunks = pc.split_pattern(spaced, " ")
         words = chunks.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self.known) + len(distinct) > REMEMBERED:
             self._clear()
-        if new := [word for word in distinct if word not in self.known]:
-            self._learn(new)
-        place = np.fromiter((self.known[word] for word in distinct), np.int64, len(distinct))
+        place = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            place[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self._learn([distinct[k] for k in new.tolist()])
         at = place[words.indices.to_numpy()]
         begins, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
         ends = np.concatenate([[0], np.cumsum(lengths)])
