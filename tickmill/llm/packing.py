@@ -39,6 +39,7 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.ignores_case = normal is not None and normal.normalize_str("AZ") == "az"
         self.parts_stops = parts is not None and [piece.strip() for piece, _ in parts.pre_tokenize_str("az.,b,")][:2] == ["az", ".,"]
@@ -61,7 +62,10 @@ class ChunkEncoder:
         """All ids of the texts in a row, and where each text begins and ends in them."""
         spaced = pc.replace_substring(texts.cast(pa.large_string()), "\n", " ")
         if self.ignores_case:
-            spaced = pc.ascii_lower(spaced)
+            lower = pc.ascii_lower(spaced)
+            for token in self.special:  # only one in its own spelling is special
+                lower = pc.if_else(pc.match_substring(lower, token.lower()), spaced, lower)
+            spaced = lower
         if self.parts_stops:
             spaced = pc.replace_substring_regex(spaced, r"([A-Za-z])([.,])", r"\1 \2")
         chunks = pc.split_pattern(spaced, " ")
