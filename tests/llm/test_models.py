@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickmill.llm.language import fit_languages, language_of
 from tickmill.llm.leaks import least_edits, leaks_in
+from tickmill.llm.samples import bounded_sample
 from tickmill.llm.toxicity import fit_toxicity, toxicity_of
 
 WORDS = {"aa": ["thon", "wher", "ing", "and", "the"], "bb": ["élle", "oui", "eau", "dans", "çon"]}
@@ -78,3 +79,10 @@ def test_items_are_found_with_edits_up_to_the_budget(spark):
         assert [(leak.item_id, leak.edits) for leak in found[n]] == [(7, n)]
     assert (found[0][0].start, found[0][0].end) == (len(texts[0]) - 4 - len(item), len(texts[0]) - 4)
     assert not any(found[n] for n in range(budget + 1, len(texts)))
+
+
+def test_samples_do_not_depend_on_how_the_table_is_split(spark):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "concat('t', id % 7) AS text")
+    chosen = [sorted(bounded_sample(rows.repartition(parts), 300)) for parts in (1, 7)]
+    assert chosen[0] == chosen[1] and len(chosen[0]) == 300
+    assert len(bounded_sample(rows, 9000)) == 5000

@@ -119,8 +119,8 @@ def _calibrate(model: LanguageModel, texts: pa.Array, target: np.ndarray, reject
 
     model.temperature = min(np.geomspace(0.05, 5, 15), key=loss)
     scores = np.sort(model.probabilities(texts).max(axis=1))
-    place = int(rejected * (len(scores) + 1))
-    model.least_score = float(scores[place - 1]) if place else 0.0
+    # With few texts the limit lies between 0 and the lowest score, nearer to it the more there are.
+    model.least_score = float(np.interp(rejected * (len(scores) + 1), np.arange(len(scores) + 1), [0.0, *scores]))
 
 
 def fit_languages(labelled: DataFrame, texts: int = 3000, chars: int = 800) -> LanguageModel:
@@ -130,9 +130,9 @@ def fit_languages(labelled: DataFrame, texts: int = 3000, chars: int = 800) -> L
     """
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars, F.lit(1))).cast("int")
     rows = labelled.where("text is not null and lang is not null").select(
-        F.substring("text", place + 1, F.lit(chars)).alias("text"), "lang"
+        F.substring("text", place + 1, F.lit(chars)).alias("text"), "lang", F.xxhash64(*labelled.columns).alias("order")
     )
-    sample = bounded_sample(rows, texts)
+    sample = bounded_sample(rows, texts, "order")
     return train([row.text for row in sample], [row.lang for row in sample])
 
 

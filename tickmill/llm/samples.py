@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_sample(rows: DataFrame, size: int) -> list:
-    """At most ``size`` rows spread evenly over ``rows``; the same rows for the same input."""
+def bounded_sample(rows: DataFrame, size: int, order: str | None = None) -> list:
+    """At most ``size`` rows spread evenly over ``rows``, the same ones however the table is split.
+
+    Rows are chosen by a hash of all their columns, or by the long column ``order``, which is not returned.
+    """
     total = rows.count()
     if not total:
         return []
-    order = F.xxhash64(F.monotonically_increasing_id())
-    near = F.pmod(order, F.lit(1_000_000)) < int(1_000_000 * min(1.0, 1.2 * size / total + 100 / total))
-    return rows.withColumn("_order", order).where(near).orderBy("_order").limit(size).drop("_order").collect()
+    hashed = rows if order else rows.withColumn("_order", F.xxhash64(*rows.columns))
+    order = order or "_order"
+    share = min(1.0, (1.2 * size + 100) / total)
+    last = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    return hashed.where(F.col(order) <= F.lit(last)).orderBy(order).limit(size).drop(order).collect()
