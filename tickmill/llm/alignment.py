@@ -196,7 +196,8 @@ def align_texts(texts: pa.Array, first: Tokens, second: Tokens) -> dict[str, pa.
     spread = np.concatenate([[0], np.cumsum(usable)])  # usable texts before each text
 
     groups = np.searchsorted(last_a, counts_a)[spread]
-    codes, links = np.unique(a[last_a] << 32 | b[last_b], return_inverse=True)
+    coded = pa.array(a[last_a] << 32 | b[last_b], pa.int64()).dictionary_encode()
+    codes, links = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     pairs = pa.StructArray.from_arrays(
         [pa.array(codes >> 32, pa.int32()), pa.array(codes & 0xFFFFFFFF, pa.int32()), pa.array(np.bincount(links, minlength=len(codes)), pa.int64())],
         ["a", "b", "n"],
