@@ -81,6 +81,29 @@ def test_items_are_found_with_edits_up_to_the_budget(spark):
     assert not any(found[n] for n in range(budget + 1, len(texts)))
 
 
+def test_short_items_are_found_between_words_only(spark):
+    items = [(1, " What is lava? "), (2, "ore"), (3, "?!"), (4, " "), (4, ""), (2, "ore")]
+    texts = ["so: WHAT\tis lava?", "what is lavas?", "Somewhat is lava?", "more ores", "iron ore.", "ore", "?!", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    own = spark.createDataFrame(items, "item_id long, text string")
+    found = {r.doc_id: r.leaks for r in docs.select("doc_id", leaks_in(F.col("text"), own).alias("leaks")).collect()}
+    places = {i: [tuple(leak) for leak in leaks] for i, leaks in found.items() if leaks}
+    assert places == {0: [(1, 0, 4, 17)], 4: [(2, 0, 5, 8)], 5: [(2, 0, 0, 3)]}
+
+
+def test_long_texts_are_learned_whole(spark):
+    rng = random.Random(5)
+    filler = line(rng, WORDS["aa"], 30_000)
+    rows = [(n, filler + " blorp" * (n % 2), n % 2) for n in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    scores = docs.select("toxic", toxicity_of(F.col("text"), model).alias("score")).collect()
+    assert all((r.score >= 0.5) == bool(r.toxic) for r in scores)
+    ends = spark.createDataFrame([("x " * 2000 + line(rng, WORDS[lang], 2000), lang) for lang in WORDS for _ in range(60)], "text string, lang string")
+    found = ends.select("lang", language_of(F.col("text"), fit_languages(ends)).alias("f")).collect()
+    assert all(r.lang == r.f.lang for r in found)
+
+
 def test_samples_do_not_depend_on_how_the_table_is_split(spark):
     rows = spark.range(5000).selectExpr("id AS doc_id", "concat('t', id % 7) AS text")
     chosen = [sorted(bounded_sample(rows.repartition(parts), 300)) for parts in (1, 7)]

@@ -34,7 +34,7 @@ def test_latest_response_matches_a_plain_walk(spark, block):
             want[i] = last.get(url)
         elif kind == "response":
             last[url] = i
-    found = {r.record_id: r.response_id for r in latest_response(spark.createDataFrame(rows, KINDS), block).collect()}
+    found = {r.record_id: r.response_key for r in latest_response(spark.createDataFrame(rows, KINDS), block).collect()}
     assert found == want
 
 
@@ -63,5 +63,14 @@ def test_validators_and_headers(spark):
     assert set(found[8].headers) == {"a"}
 
 
+def test_repeated_rows_do_not_multiply(spark):
+    day = lambda n: START + timedelta(days=n)
+    response = (1, "http://p.example/", day(0), "response", {"ETag": '"a"'}, "first")
+    revisit = (2, "http://p.example/", day(1), "revisit", {"ETag": '"a"'}, None)
+    rows = spark.createDataFrame([response, response, revisit, revisit], KINDS)
+    found = resolve_revisits(rows.selectExpr("*", "'x' AS page", "7 AS row_no", "0 AS response_id")).collect()
+    assert [(r.record_id, r.response_id, r.body) for r in found] == [(2, 1, "first")] * 2
+
+
 def test_empty_table(spark):
     assert resolve_revisits(spark.createDataFrame([], KINDS)).count() == 0

@@ -20,13 +20,12 @@ def group_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` for each input row. The row with the largest
     ``doc_id`` stays. A null text counts as empty. Null ids are smaller than any other; among rows that tie on
-    the largest id exactly one is ``kept``. Other columns are ignored. ``docs`` must give the same rows in
-    the same order when read again (a table or files), as the rows are numbered by their place in it.
+    the largest id exactly one is ``kept``. Other columns are ignored. No step depends on the order of the rows or
+    on how the table is split.
     """
     rows = docs.select(
         F.col("doc_id"),
         F.coalesce("text", F.lit("")).alias("text"),
-        F.monotonically_increasing_id().alias("row_no"),
         F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt"),
     ).withColumn("digest", F.xxhash64("text"))
     salted = rows.groupBy("digest", "salt", "text").agg(F.max("doc_id").alias("top"), F.count("*").alias("n"))
@@ -35,17 +34,21 @@ def group_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
         .agg(F.max("top").alias("keep_id"), F.sum("n").alias("group_size"))
         .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    members = rows.select("doc_id", "row_no", F.sha2("text", 256).alias("text_sha256")).join(winners, "text_sha256")
-    # Rows can share the winning id: the first of them in the input stays.
-    stays = (
-        members.where(F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("group_size") > 1))
-        .groupBy("text_sha256")
-        .agg(F.min("row_no").alias("stay_no"))
+    members = rows.select("doc_id", F.sha2("text", 256).alias("text_sha256")).join(winners, "text_sha256")
+    top = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    # Rows that share the winning id and the text cannot be told apart, so they are made anew from their number.
+    tied = (
+        members.where(top & (F.col("group_size") > 1))
+        .groupBy("text_sha256", "keep_id", "group_size")
+        .agg(F.count("*").alias("ties"))
+        .where("ties > 1")
     )
-    return members.join(stays, "text_sha256", "left").select(
-        "doc_id",
+    same = tied.select(
+        F.col("keep_id").alias("doc_id"),
         "keep_id",
         "group_size",
-        F.coalesce(F.col("row_no") == F.col("stay_no"), F.lit(True)).alias("kept"),
+        F.explode(F.transform(F.sequence(F.lit(1), "ties"), lambda number: number == 1)).alias("kept"),
         "text_sha256",
     )
+    others = members.join(tied.select("text_sha256", "ties"), "text_sha256", "left").where(~top | F.col("ties").isNull())
+    return others.select("doc_id", "keep_id", "group_size", top.alias("kept"), "text_sha256").unionByName(same)

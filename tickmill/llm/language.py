@@ -58,15 +58,31 @@ class LanguageModel:
                 sums = np.concatenate([[0.0], np.cumsum(column[buckets], dtype=np.float64)])
                 total[:, language] += sums[np.minimum(ends, len(buckets))] - sums[np.minimum(starts[:-1], len(buckets))]
             count += ends - starts[:-1]
-        scores = (total / np.maximum(count, 1)[:, None] + self.bias) / self.temperature
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return scores / scores.sum(axis=1, keepdims=True)
+        return softmax((total / np.maximum(count, 1)[:, None] + self.bias) / self.temperature)
 
 
-def train(texts: list[str], labels: list[str], width: int = 16, passes: int = 4, rate: float = 4.0, rejected: float = 0.002) -> LanguageModel:
+def subword_counts(texts: pa.Array) -> pa.Array:
+    """The distinct buckets of each whole text and how often each occurs."""
+    rows = []
+    for text in texts:
+        data = np.frombuffer(text.as_py().encode(), np.uint8)
+        buckets, counts = np.unique(np.concatenate([*subword_buckets(data), np.zeros(0, np.uint32)]), return_counts=True)
+        rows.append({"buckets": buckets.astype(np.int32), "counts": counts.astype(np.int32)})
+    return pa.array(rows, pa.struct([("buckets", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]))
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return powers / powers.sum(axis=1, keepdims=True)
+
+
+def train(
+    texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], width: int = 16, passes: int = 4, rate: float = 4.0, rejected: float = 0.002
+) -> LanguageModel:
     """Fit a model by gradient descent, keeping back every fifth text for the calibration.
 
-    ``rejected`` is the share of texts of a known language that may fall below ``least_score``.
+    Each text is given as its buckets and the share that each has of the text. ``rejected`` is the share of texts of a
+    known language that may fall below ``least_score``.
     """
     languages = sorted(set(labels))
     if not languages:
@@ -76,64 +92,59 @@ def train(texts: list[str], labels: list[str], width: int = 16, passes: int = 4,
     held = np.arange(len(texts)) % 5 == 4
     table = rng.normal(0, 0.1, (1 << BITS, width)).astype(np.float32)
     weights, bias = np.zeros((width, len(languages)), np.float32), np.zeros(len(languages), np.float32)
-    runs = []
-    for text in texts:
-        data = np.frombuffer(text.encode(), np.uint8)
-        runs.append(np.concatenate([*subword_buckets(data), np.zeros(0, np.uint32)]).astype(np.int64))
-    usable = np.array([i for i in range(len(texts)) if len(runs[i]) and not held[i]], np.int64)
+    usable = np.array([i for i, (buckets, _) in enumerate(texts) if len(buckets) and not held[i]], np.int64)
     steps = max(1, passes * -(-len(usable) // 16))
     step = 0
     for _ in range(passes):
         for chosen in np.array_split(rng.permutation(usable), max(1, -(-len(usable) // 16))):
             if not len(chosen):
                 continue
-            own = [runs[i] for i in chosen]
-            sizes = np.array([len(x) for x in own])
-            buckets = np.concatenate(own)
+            sizes = np.array([len(texts[i][0]) for i in chosen])
+            buckets, shares = (np.concatenate([texts[i][part] for i in chosen]) for part in (0, 1))
             starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            mean = np.add.reduceat(table[buckets], starts, axis=0) / sizes[:, None]
-            scores = mean @ weights + bias
-            scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-            wrong = scores / scores.sum(axis=1, keepdims=True)
+            mean = np.add.reduceat(table[buckets] * shares[:, None], starts, axis=0)
+            wrong = softmax(mean @ weights + bias)
             wrong[np.arange(len(chosen)), target[chosen]] -= 1
             speed = rate * (1 - step / steps)
-            back = (wrong @ weights.T) / sizes[:, None]
+            back = np.repeat((-speed * wrong @ weights.T).astype(np.float32), sizes, axis=0)
             weights -= (speed / len(chosen) * (mean.T @ wrong)).astype(np.float32)
             bias -= (speed / len(chosen) * 0.1 * wrong.sum(axis=0)).astype(np.float32)
-            np.add.at(table, buckets, np.repeat(-speed * back, sizes, axis=0).astype(np.float32))
+            np.add.at(table, buckets, back * shares[:, None])
             step += 1
     model = LanguageModel(languages, np.ascontiguousarray((table @ weights).T), bias)
     checks = np.flatnonzero(held)
     if len(checks):
-        _calibrate(model, pa.array([texts[i] for i in checks]), target[checks], rejected)
+        scores = np.array([(model.logits[:, texts[i][0]] * texts[i][1]).sum(axis=1) + bias for i in checks])
+        _calibrate(model, scores, target[checks], rejected)
     return model
 
 
-def _calibrate(model: LanguageModel, texts: pa.Array, target: np.ndarray, rejected: float) -> None:
+def _calibrate(model: LanguageModel, scores: np.ndarray, target: np.ndarray, rejected: float) -> None:
     """Set the temperature with the best likelihood, then the score that few known texts fall below."""
 
     def loss(temperature: float) -> float:
-        model.temperature = temperature
-        right = model.probabilities(texts)[np.arange(len(target)), target]
+        right = softmax(scores / temperature)[np.arange(len(target)), target]
         return -np.log(np.maximum(right, 1e-9)).mean()
 
     model.temperature = min(np.geomspace(0.05, 5, 15), key=loss)
-    scores = np.sort(model.probabilities(texts).max(axis=1))
+    best = np.sort(softmax(scores / model.temperature).max(axis=1))
     # With few texts the limit lies between 0 and the lowest score, nearer to it the more there are.
-    model.least_score = float(np.interp(rejected * (len(scores) + 1), np.arange(len(scores) + 1), [0.0, *scores]))
+    model.least_score = float(np.interp(rejected * (len(best) + 1), np.arange(len(best) + 1), [0.0, *best]))
 
 
-def fit_languages(labelled: DataFrame, texts: int = 3000, chars: int = 800) -> LanguageModel:
-    """Train on at most ``texts`` rows of ``labelled`` (``text``, ``lang``), from each a stretch of ``chars``.
+def fit_languages(labelled: DataFrame, texts: int = 3000) -> LanguageModel:
+    """Train on at most ``texts`` rows of ``labelled`` (``text``, ``lang``), each read whole.
 
-    Rows with a null text or language are not used. Prediction reads whole texts.
+    Only the counts of their subwords leave the executors, whose size is bounded however long a text is. Rows with a
+    null text or language are not used; repeated rows are chosen together and count as often as they are chosen.
     """
-    place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars, F.lit(1))).cast("int")
+    counts = F.arrow_udf(subword_counts, "struct<buckets:array<int>,counts:array<int>>")
     rows = labelled.where("text is not null and lang is not null").select(
-        F.substring("text", place + 1, F.lit(chars)).alias("text"), "lang", F.xxhash64(*labelled.columns).alias("order")
+        counts("text").alias("found"), "lang", F.xxhash64(*labelled.columns).alias("order")
     )
     sample = bounded_sample(rows, texts, "order")
-    return train([row.text for row in sample], [row.lang for row in sample])
+    counted = [(np.array(row.found.buckets, np.int64), np.array(row.found.counts, np.float32)) for row in sample]
+    return train([(buckets, counts / max(counts.sum(), 1)) for buckets, counts in counted], [row.lang for row in sample])
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

@@ -45,14 +45,20 @@ def least_edits(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def stands_apart(text: str, start: int, end: int) -> bool:
+    """Whether a part of ``text`` begins and ends between words, not inside one."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class ItemSearch:
     """Finds the items of one block in texts."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...], chars_per_edit: int):
+    def __init__(self, items: tuple[tuple[int, str], ...], chars_per_edit: int, exact_under: int):
         import ahocorasick
 
         self.items = [(item_id, plain(text)) for item_id, text in items]
-        self.budgets = [len(text) // chars_per_edit for _, text in self.items]
+        self.exact = [len(text) < exact_under for _, text in self.items]
+        self.budgets = [0 if exact else len(text) // chars_per_edit for exact, (_, text) in zip(self.exact, self.items)]
         pieces = defaultdict(list)
         for number, ((_, text), budget) in enumerate(zip(self.items, self.budgets)):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -69,7 +75,8 @@ class ItemSearch:
         begins = defaultdict(set)
         for last, places in self.pieces.iter(text):
             for number, end in places:
-                begins[number].add(last + 1 - end)
+                if not self.exact[number] or stands_apart(text, last + 1 - end, last + 1):
+                    begins[number].add(last + 1 - end)
         found = []
         for number, starts in begins.items():
             (item_id, item), budget = self.items[number], self.budgets[number]
@@ -89,42 +96,45 @@ class ItemSearch:
 
 
 @lru_cache(maxsize=4)
-def search_of(items: tuple[tuple[int, str], ...], chars_per_edit: int) -> ItemSearch:
+def search_of(items: tuple[tuple[int, str], ...], chars_per_edit: int, exact_under: int) -> ItemSearch:
     """The worker's search for one block of items, kept for its next tasks."""
-    return ItemSearch(items, chars_per_edit)
+    return ItemSearch(items, chars_per_edit, exact_under)
 
 
-def item_blocks(items: DataFrame, shortest: int, block_chars: int) -> list[tuple]:
+def item_blocks(items: DataFrame, block_chars: int) -> list[tuple]:
     """The items (``item_id``, ``text``) in blocks of about ``block_chars`` characters."""
-    usable = items.where((F.length("text") >= shortest) & F.col("item_id").isNotNull()).select("item_id", "text").distinct()
+    text = F.regexp_replace("text", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "").alias("text")
+    usable = items.where(F.col("text").rlike(r"[\p{L}\p{N}]") & F.col("item_id").isNotNull()).select("item_id", text).distinct()
     chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     count = chars // block_chars + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
     return [tuple((r.item_id, r.text) for r in usable.where(block == number).orderBy("item_id", "text").collect()) for number in range(count)]
 
 
-def block_search(block: tuple, chars_per_edit: int) -> Callable[[Column], Column]:
+def block_search(block: tuple, chars_per_edit: int, exact_under: int) -> Callable[[Column], Column]:
     """A column function that finds the items of one block."""
 
     @F.arrow_udf(LEAKS)
     def search(texts: pa.Array) -> pa.Array:
-        own = search_of(block, chars_per_edit)
+        own = search_of(block, chars_per_edit, exact_under)
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
         return pa.array([own.leaks(text.as_py() or "") for text in texts], kind)
 
     return search
 
 
-def leaks_in(text: Column, items: DataFrame, chars_per_edit: int = 16, shortest: int = 32, block_chars: int = 4_000_000) -> Column:
+def leaks_in(text: Column, items: DataFrame, chars_per_edit: int = 16, exact_under: int = 32, block_chars: int = 4_000_000) -> Column:
     """All ``items`` (``item_id``, ``text``) found in each whole text: (item_id, edits, start, end) in code points.
 
     An item may differ by one edit for every ``chars_per_edit`` of its characters, apart from letter case and
-    the kind of white space. Items under ``shortest`` characters are too common to tell and are not searched.
-    A null text has no leaks. Several nearby copies of an item count as one leak. The items are a fixed set
-    of queries, sent to the workers in blocks of bounded size that each read all texts.
+    the kind of white space; white space around an item does not count. Items under ``exact_under`` characters are
+    found without edits only, and not inside longer words. An item without a letter or digit, or with a null, is never
+    found; repeated rows count once, and the same text under two ids is found under both. A null text has no leaks.
+    Several nearby copies of an item count as one leak. The items are a fixed set of queries, sent to the workers in
+    blocks of bounded size that each read all texts.
     """
     found = F.array().cast(LEAKS)
-    for block in item_blocks(items, shortest, block_chars):
+    for block in item_blocks(items, block_chars):
         if block:
-            found = F.concat(found, block_search(block, chars_per_edit)(text))
+            found = F.concat(found, block_search(block, chars_per_edit, exact_under)(text))
     return found

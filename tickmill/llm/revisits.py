@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmill.llm.steps import numbered
+from tickmill.session import new_run_dir
+
 #: Headers that describe the connection or the body that was sent, which a revisit may not change.
 BODY_HEADERS = [
     "connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
@@ -56,27 +59,28 @@ def merged_headers(own: Column, stored: Column) -> Column:
     return F.map_concat(kept, new)
 
 
-def latest_response(captures: DataFrame, block: str = "day") -> DataFrame:
-    """For each revisit its page's latest full response before it: ``record_id``, ``response_id``.
+def latest_response(captures: DataFrame, block: str = "day", key: str = "record_id") -> DataFrame:
+    """For each revisit its page's latest full response before it: ``key`` of both, the latter as ``response_key``.
 
     The captures of a page are divided into time blocks, so that a page captured very often is spread over many
     tasks. A block looks up its own captures first; only one row for each block then carries the last response
     over to later blocks.
     """
-    full = F.when(F.col("kind") == "response", F.col("record_id"))
+    full = F.when(F.col("kind") == "response", F.col(key))
     rows = captures.where("url is not null and captured_at is not null").select(
         canonical_url(F.col("url")).alias("page"),
         F.date_trunc(block, "captured_at").alias("block"),
         "captured_at",
         "record_id",
+        F.col(key).alias("key"),
         (F.col("kind") == "revisit").alias("revisit"),
         full.alias("full"),
     )
-    earlier = Window.partitionBy("page", "block").orderBy("captured_at", "record_id")
+    earlier = Window.partitionBy("page", "block").orderBy("captured_at", "record_id", "key")
     inside = rows.withColumn("found", F.last("full", ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
     blocks = (
         rows.groupBy("page", "block")
-        .agg(F.max(F.when(F.col("full").isNotNull(), F.struct("captured_at", "full"))).alias("last"))
+        .agg(F.max(F.when(F.col("full").isNotNull(), F.struct("captured_at", "record_id", "full"))).alias("last"))
         .select(
             "page",
             "block",
@@ -86,28 +90,31 @@ def latest_response(captures: DataFrame, block: str = "day") -> DataFrame:
         )
     )
     return inside.where("revisit").join(blocks, ["page", "block"], "left").select(
-        "record_id", F.coalesce("found", "carried").alias("response_id")
+        F.col("key").alias(key), F.coalesce("found", "carried").alias("response_key")
     )
 
 
 def resolve_revisits(captures: DataFrame, block: str = "day") -> DataFrame:
     """Give every revisit in ``captures`` the body and headers it stands for.
 
-    ``captures`` has ``record_id`` (unique), ``url``, ``captured_at``, ``kind`` (``response`` for a full response,
+    ``captures`` has ``record_id``, ``url``, ``captured_at``, ``kind`` (``response`` for a full response,
     ``revisit`` for a not-modified answer, anything else is ignored), ``headers`` (name to value) and ``body``.
     Returns ``record_id``, ``url``, ``captured_at``, ``response_id``, ``outcome``, ``headers`` and ``body`` for
     every revisit. The outcome is ``resolved``; ``changed`` if the validators of the latest earlier response
     differ, which leaves the revisit without a body; or ``missing`` if there is no earlier response or the
-    revisit has no url or time. Captures of the same time are in the order of their ids.
+    revisit has no url or time. Captures of the same time are in the order of their ids. A repeated revisit comes out as
+    often as it is there, each time with one response. Other columns are ignored.
     """
+    known = ["record_id", "url", "captured_at", "kind", "headers", "body"]
+    captures = numbered(captures.select(*known), new_run_dir(captures.sparkSession, "captures"))
     names = lower_names(F.col("headers"))
-    revisits = captures.where("kind = 'revisit'").select("record_id", "url", "captured_at", names.alias("own"))
+    revisits = captures.where("kind = 'revisit'").select("row_no", "record_id", "url", "captured_at", names.alias("own"))
     stored = captures.where("kind = 'response'").select(
-        F.col("record_id").alias("response_id"), names.alias("stored"), F.col("body").alias("stored_body")
+        F.col("row_no").alias("response_key"), F.col("record_id").alias("response_id"), names.alias("stored"), F.col("body").alias("stored_body")
     )
-    found = revisits.join(latest_response(captures, block), "record_id", "left").join(stored, "response_id", "left")
+    found = revisits.join(latest_response(captures, block, "row_no"), "row_no", "left").join(stored, "response_key", "left")
     outcome = (
-        F.when(F.col("response_id").isNull(), "missing")
+        F.when(F.col("response_key").isNull(), "missing")
         .when(validators_agree(F.col("own"), F.col("stored")), "resolved")
         .otherwise("changed")
     )

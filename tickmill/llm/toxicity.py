@@ -58,15 +58,25 @@ class ToxicityModel:
         return np.concatenate(parts) if parts else np.empty(0)
 
 
-def train(texts: list[str], toxic: np.ndarray, importance: np.ndarray, factors: int = 4, passes: int = 60) -> ToxicityModel:
+def term_lists(texts: pa.Array) -> pa.Array:
+    """The distinct terms of each whole text."""
+    sizes, terms = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+    for begin, end in slices(texts):
+        rows, own = text_terms(texts[begin:end])
+        sizes.append(np.bincount(rows, minlength=end - begin))
+        terms.append(own)
+    ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(terms).astype(np.int32)))
+
+
+def train(texts: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray, factors: int = 4, passes: int = 60) -> ToxicityModel:
     """Fit the machine on terms that the two classes use differently, with adaptive gradient steps.
 
-    ``importance`` weighs each text, so that a sample with many toxic texts still gives honest scores.
+    Each text is given as its distinct terms. ``importance`` weighs each text, so that a sample with many toxic texts
+    still gives honest scores.
     """
-    column = pa.array(texts, pa.string())
-    parts = [(begin, *text_terms(column[begin:end])) for begin, end in slices(column)]
-    rows = np.concatenate([own + begin for begin, own, _ in parts])
-    terms = np.concatenate([own for _, _, own in parts])
+    rows = np.repeat(np.arange(len(texts)), [len(own) for own in texts])
+    terms = np.concatenate(texts)
     n, positive = len(texts), float(toxic.sum())
     seen = np.bincount(terms, minlength=1 << BITS).astype(float)
     hits = np.bincount(terms, toxic[rows], 1 << BITS)
@@ -76,17 +86,16 @@ def train(texts: list[str], toxic: np.ndarray, importance: np.ndarray, factors:
     chosen = np.flatnonzero((contrast > 20) & (seen >= 4))
     place = np.zeros(1 << BITS, np.int32)
     place[chosen] = np.arange(1, len(chosen) + 1)
-    x = np.zeros((n, len(chosen) + 1), np.float32)
-    x[rows, place[terms]] = 1
-    x[:, 0] = 0
+    used = [places[places > 0] for places in (place[own] for own in texts)]
     rng = np.random.default_rng(0)
     share = np.clip((importance * toxic).sum() / max(importance.sum(), 1e-9), 1e-4, 1 - 1e-4)
-    base, weights = float(np.log(share / (1 - share))), np.zeros(x.shape[1])
-    vectors = rng.normal(0, 0.01, (x.shape[1], factors))
+    base, weights = float(np.log(share / (1 - share))), np.zeros(len(chosen) + 1)
+    vectors = rng.normal(0, 0.01, (len(weights), factors))
     past = [1e-6, np.full_like(weights, 1e-6), np.full_like(vectors, 1e-6)]
     for _ in range(passes if len(chosen) else 0):
         for part in np.array_split(rng.permutation(n), max(1, n // 256)):
-            own = x[part]
+            own = np.zeros((len(part), len(weights)), np.float32)
+            own[np.repeat(np.arange(len(part)), [len(used[i]) for i in part]), np.concatenate([used[i] for i in part])] = 1
             sums = own @ vectors
             scores = base + own @ weights + ((sums**2).sum(axis=1) - own @ (vectors**2).sum(axis=1)) / 2
             wrong = (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - toxic[part]) * importance[part] / importance.mean() / len(part)
@@ -103,11 +112,11 @@ def train(texts: list[str], toxic: np.ndarray, importance: np.ndarray, factors:
     return ToxicityModel(place, float(base), weights, vectors)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 3000, chars: int = 100_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 3000) -> ToxicityModel:
     """Train on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most ``texts`` labels of each class are chosen first, so that only their texts leave the table. Texts over
-    ``chars`` characters and rows with a null are left out of the training only, and of rows that share a
+    At most ``texts`` labels of each class are chosen first, so that only their texts are read, and only the terms of
+    those leave the executors. A null text counts as empty, labels with a null are not used, and of rows that share a
     ``doc_id`` one is used. Without labels every text gets the same score.
     """
     usable = labels.where("doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -118,11 +127,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 3000, chars: i
         chosen += bounded_sample(own, texts)
     wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, usable.schema))  # at most 2 * texts ids
     rows = (
-        docs.where(f"length(text) <= {chars}")
-        .select("doc_id", "text")
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(wanted, "doc_id")
         .groupBy("toxic", "doc_id")
         .agg(F.max("text").alias("text"))
+        .select("toxic", "doc_id", F.arrow_udf(term_lists, "array<int>")("text").alias("terms"))
         .collect()
     )
     if not rows:
@@ -130,7 +139,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 3000, chars: i
     rows.sort(key=lambda row: (row.toxic, row.doc_id))
     toxic = np.array([row.toxic for row in rows], float)
     share = {kind: counts[kind] / max((toxic == kind).sum(), 1) for kind in counts}
-    return train([row.text for row in rows], toxic, np.array([share[row.toxic] for row in rows]))
+    return train([np.array(row.terms, np.int64) for row in rows], toxic, np.array([share[row.toxic] for row in rows]))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
