@@ -62,13 +62,13 @@ class LanguageModel:
 
 
 def subword_counts(texts: pa.Array) -> pa.Array:
-    """The distinct buckets of each whole text and how often each occurs."""
+    """The distinct buckets of each whole text and how often each occurs, both as bytes of 32-bit numbers."""
     rows = []
     for text in texts:
         data = np.frombuffer(text.as_py().encode(), np.uint8)
         buckets, counts = np.unique(np.concatenate([*subword_buckets(data), np.zeros(0, np.uint32)]), return_counts=True)
-        rows.append({"buckets": buckets.astype(np.int32), "counts": counts.astype(np.int32)})
-    return pa.array(rows, pa.struct([("buckets", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]))
+        rows.append({"buckets": buckets.astype(np.int32).tobytes(), "counts": counts.astype(np.float32).tobytes()})
+    return pa.array(rows, pa.struct([("buckets", pa.binary()), ("counts", pa.binary())]))
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -138,12 +138,12 @@ def fit_languages(labelled: DataFrame, texts: int = 3000) -> LanguageModel:
     Only the counts of their subwords leave the executors, whose size is bounded however long a text is. Rows with a
     null text or language are not used; repeated rows are chosen together and count as often as they are chosen.
     """
-    counts = F.arrow_udf(subword_counts, "struct<buckets:array<int>,counts:array<int>>")
+    counts = F.arrow_udf(subword_counts, "struct<buckets:binary,counts:binary>")
     rows = labelled.where("text is not null and lang is not null").select(
         counts("text").alias("found"), "lang", F.xxhash64(*labelled.columns).alias("order")
     )
     sample = bounded_sample(rows, texts, "order")
-    counted = [(np.array(row.found.buckets, np.int64), np.array(row.found.counts, np.float32)) for row in sample]
+    counted = [(np.frombuffer(row.found.buckets, np.int32), np.frombuffer(row.found.counts, np.float32)) for row in sample]
     return train([(buckets, counts / max(counts.sum(), 1)) for buckets, counts in counted], [row.lang for row in sample])
 
 

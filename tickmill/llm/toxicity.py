@@ -59,14 +59,13 @@ class ToxicityModel:
 
 
 def term_lists(texts: pa.Array) -> pa.Array:
-    """The distinct terms of each whole text."""
-    sizes, terms = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+    """The distinct terms of each whole text, as bytes of 32-bit numbers."""
+    found = []
     for begin, end in slices(texts):
-        rows, own = text_terms(texts[begin:end])
-        sizes.append(np.bincount(rows, minlength=end - begin))
-        terms.append(own)
-    ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(terms).astype(np.int32)))
+        rows, terms = text_terms(texts[begin:end])
+        cuts = np.searchsorted(rows, np.arange(end - begin + 1))
+        found += [terms[a:b].astype(np.int32).tobytes() for a, b in zip(cuts, cuts[1:])]
+    return pa.array(found, pa.binary())
 
 
 def train(texts: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray, factors: int = 4, passes: int = 60) -> ToxicityModel:
@@ -131,7 +130,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 3000) -> Toxic
         .join(wanted, "doc_id")
         .groupBy("toxic", "doc_id")
         .agg(F.max("text").alias("text"))
-        .select("toxic", "doc_id", F.arrow_udf(term_lists, "array<int>")("text").alias("terms"))
+        .select("toxic", "doc_id", F.arrow_udf(term_lists, "binary")("text").alias("terms"))
         .collect()
     )
     if not rows:
@@ -139,7 +138,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 3000) -> Toxic
     rows.sort(key=lambda row: (row.toxic, row.doc_id))
     toxic = np.array([row.toxic for row in rows], float)
     share = {kind: counts[kind] / max((toxic == kind).sum(), 1) for kind in counts}
-    return train([np.array(row.terms, np.int64) for row in rows], toxic, np.array([share[row.toxic] for row in rows]))
+    return train([np.frombuffer(row.terms, np.int32) for row in rows], toxic, np.array([share[row.toxic] for row in rows]))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
