@@ -10,6 +10,7 @@ from tickmill.operators import analytics
 from tickmill.operators.dedupe import QUOTE_KEY, TRADE_KEY, dedupe_quotes as _dedupe_quotes
 from tickmill.operators.dedupe import dedupe_trades as _dedupe_trades
 from tickmill.operators.dedupe import quote_dedupe_losses as _quote_dedupe_losses
+from tickmill.operators.missing import missing_trades as _missing_trades
 from tickmill.session import prepare
 from tickmill.sources import feeds
 from tickmill.sources.tables import read_table
@@ -84,6 +85,11 @@ def trade_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.trade_replay_audit(feeds.parse_trades(_frames(spark, data_dir)))
 
 
+def missing_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of trade ids per symbol that the feed never delivered, to fetch them again."""
+    return _missing_trades(feeds.parse_trades(_frames(spark, data_dir)))
+
+
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trade ids per symbol and trade day."""
     return analytics.approx_distinct_trades(feeds.parse_trades(_frames(spark, data_dir)))

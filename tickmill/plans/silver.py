@@ -13,7 +13,9 @@ from tickmill.operators.bars import SILVER_COLUMNS, all_sources, to_bars
 from tickmill.operators.bars import latest_bars as _latest_bars
 from tickmill.operators.candles import hourly_candles, hourly_returns, return_correlation
 from tickmill.operators.dedupe import drop_landed_replays
-from tickmill.operators.ticks import to_ticks
+from tickmill.operators.revisions import bar_revisions as _bar_revisions
+from tickmill.operators.ticks import quote_ticks, to_ticks, trade_ticks
+from tickmill.operators.volume import hourly_growth, hourly_sizes
 from tickmill.session import prepare
 from tickmill.sources import bronze
 from tickmill.sources.silver import Lakehouse, register_table, replace_source, seed_silver, sync_table, undo_refresh
@@ -158,10 +160,29 @@ def sync_silver_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*SILVER_COLUMNS)
 
 
+def _landed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_landed_replays(_lines(spark, data_dir), "binance", SOURCES["binance"].dedupe_key, keep_paths=False)
+
+
 def trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles of every traded symbol, replays dropped."""
-    trades = drop_landed_replays(_lines(spark, data_dir), "binance", SOURCES["binance"].dedupe_key, keep_paths=False)
-    return hourly_candles(trades)
+    return hourly_candles(_landed_trades(spark, data_dir))
+
+
+def hourly_traded_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume traded per source, symbol and hour; all quotes count, since a repeated price can carry new volume."""
+    quotes = quote_ticks(bronze.scan_lines(_lines(spark, data_dir), "alphavantage"), "latest_trading_day")
+    volumes = {
+        "binance": hourly_sizes(trade_ticks(_landed_trades(spark, data_dir))),
+        "alphavantage": hourly_growth(quotes, "latest_trading_day"),
+    }
+    return all_sources(*[volume.select(F.lit(source).alias("source"), "*") for source, volume in volumes.items()])
+
+
+def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each trade bar as late trades corrected it, with the time for which it held."""
+    ticks = trade_ticks(_landed_trades(spark, data_dir), "ingested_at")
+    return _bar_revisions(ticks.withColumn("landed_at", parse_iso_instant(F.col("ingested_at"))))
 
 
 def asset_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
