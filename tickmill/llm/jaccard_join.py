@@ -164,6 +164,7 @@ def _groups(rows: DataFrame, root: str, similarity: float, words: int) -> DataFr
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            pa.default_memory_pool().release_unused()  # workers live on, next to the joins of later steps
             seen: set[int] = set()
             for begin, end in slices(batch["text"]):
                 sizes, nodes, entries, sketches = [], [], [], []

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is handled alone.
-SLICE = 1_000_000
+SLICE = 250_000
 #: The characters between words: space, and those from tab to carriage return.
 BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.arange(256, dtype=np.uint8) + np.uint8(32) * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
@@ -41,7 +41,7 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums and factors for hashing any run of bytes: the run from a to b has (sums[b] - sums[a]) * factors[a]."""
-    up, down = powers(1 << max(21, (len(data) - 1).bit_length()) if len(data) else 1)
+    up, down = powers(1 << max(18, (len(data) - 1).bit_length()) if len(data) else 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
     return sums, down
