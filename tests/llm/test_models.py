@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tickmill.llm.language import fit_languages, language_of
+from tickmill.llm.language import fit_languages, language_of, subword_buckets, subword_counts, subword_shares
 from tickmill.llm.leaks import least_edits, leaks_in
 from tickmill.llm.samples import bounded_sample
 from tickmill.llm.toxicity import fit_toxicity, toxicity_of
@@ -109,3 +111,15 @@ def test_samples_do_not_depend_on_how_the_table_is_split(spark):
     chosen = [sorted(bounded_sample(rows.repartition(parts), 300)) for parts in (1, 7)]
     assert chosen[0] == chosen[1] and len(chosen[0]) == 300
     assert len(bounded_sample(rows, 9000)) == 5000
+
+
+def test_counts_of_subwords_are_packed_without_loss():
+    text = " ".join(f"{n * n} word" for n in range(3000))
+    packed = subword_counts(pa.array([text, ""])).to_pylist()
+    data = np.frombuffer(text.encode(), np.uint8)
+    buckets, counts = np.unique(np.concatenate([*subword_buckets(data)]), return_counts=True)
+    found, shares = subword_shares(packed[0])
+    assert found.tolist() == buckets.tolist()
+    assert np.allclose(shares, counts / counts.sum())
+    assert len(packed[0]) < 4 * len(buckets)
+    assert len(subword_shares(packed[1])[0]) == 0

@@ -8,6 +8,7 @@ honest probabilities, and the score below which a text is rejected.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -62,13 +63,24 @@ class LanguageModel:
 
 
 def subword_counts(texts: pa.Array) -> pa.Array:
-    """The distinct buckets of each whole text and how often each occurs, both as bytes of 32-bit numbers."""
+    """The distinct buckets of each whole text and how often each occurs, packed for ``subword_shares``.
+
+    Gaps between buckets and counts are mostly small, so packing takes a small part of the memory they would need.
+    """
     rows = []
     for text in texts:
         data = np.frombuffer(text.as_py().encode(), np.uint8)
         buckets, counts = np.unique(np.concatenate([*subword_buckets(data), np.zeros(0, np.uint32)]), return_counts=True)
-        rows.append({"buckets": buckets.astype(np.int32).tobytes(), "counts": counts.astype(np.float32).tobytes()})
-    return pa.array(rows, pa.struct([("buckets", pa.binary()), ("counts", pa.binary())]))
+        gaps = np.diff(buckets.astype(np.int64), prepend=0)
+        rows.append(zlib.compress(np.concatenate([gaps, counts]).astype(np.uint32).tobytes(), 1))
+    return pa.array(rows, pa.binary())
+
+
+def subword_shares(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text and the share that each has of it, from its ``subword_counts``."""
+    gaps, counts = np.frombuffer(zlib.decompress(packed), np.uint32).reshape(2, -1)
+    counts = counts.astype(np.float32)
+    return np.cumsum(gaps, dtype=np.int64), counts / max(counts.sum(), 1)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -77,11 +89,11 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train(
-    texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], width: int = 16, passes: int = 4, rate: float = 4.0, rejected: float = 0.002
+    texts: list[bytes], labels: list[str], width: int = 16, passes: int = 4, rate: float = 4.0, rejected: float = 0.002
 ) -> LanguageModel:
     """Fit a model by gradient descent, keeping back every fifth text for the calibration.
 
-    Each text is given as its buckets and the share that each has of the text. ``rejected`` is the share of texts of a
+    Each text is given as its ``subword_counts``, which are unpacked only while in use. ``rejected`` is the share of texts of a
     known language that may fall below ``least_score``.
     """
     languages = sorted(set(labels))
@@ -92,15 +104,16 @@ def train(
     held = np.arange(len(texts)) % 5 == 4
     table = rng.normal(0, 0.1, (1 << BITS, width)).astype(np.float32)
     weights, bias = np.zeros((width, len(languages)), np.float32), np.zeros(len(languages), np.float32)
-    usable = np.array([i for i, (buckets, _) in enumerate(texts) if len(buckets) and not held[i]], np.int64)
+    usable = np.array([i for i, text in enumerate(texts) if not held[i] and len(subword_shares(text)[0])], np.int64)
     steps = max(1, passes * -(-len(usable) // 16))
     step = 0
     for _ in range(passes):
         for chosen in np.array_split(rng.permutation(usable), max(1, -(-len(usable) // 16))):
             if not len(chosen):
                 continue
-            sizes = np.array([len(texts[i][0]) for i in chosen])
-            buckets, shares = (np.concatenate([texts[i][part] for i in chosen]) for part in (0, 1))
+            found = [subword_shares(texts[i]) for i in chosen]
+            sizes = np.array([len(buckets) for buckets, _ in found])
+            buckets, shares = map(np.concatenate, zip(*found))
             starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
             mean = np.add.reduceat(table[buckets] * shares[:, None], starts, axis=0)
             wrong = softmax(mean @ weights + bias)
@@ -114,7 +127,8 @@ def train(
     model = LanguageModel(languages, np.ascontiguousarray((table @ weights).T), bias)
     checks = np.flatnonzero(held)
     if len(checks):
-        scores = np.array([(model.logits[:, texts[i][0]] * texts[i][1]).sum(axis=1) + bias for i in checks])
+        found = (subword_shares(texts[i]) for i in checks)
+        scores = np.array([(model.logits[:, buckets] * shares).sum(axis=1) + bias for buckets, shares in found])
         _calibrate(model, scores, target[checks], rejected)
     return model
 
@@ -138,13 +152,12 @@ def fit_languages(labelled: DataFrame, texts: int = 3000) -> LanguageModel:
     Only the counts of their subwords leave the executors, whose size is bounded however long a text is. Rows with a
     null text or language are not used; repeated rows are chosen together and count as often as they are chosen.
     """
-    counts = F.arrow_udf(subword_counts, "struct<buckets:binary,counts:binary>")
+    counts = F.arrow_udf(subword_counts, "binary")
     rows = labelled.where("text is not null and lang is not null").select(
         counts("text").alias("found"), "lang", F.xxhash64(*labelled.columns).alias("order")
     )
     sample = bounded_sample(rows, texts, "order")
-    counted = [(np.frombuffer(row.found.buckets, np.int32), np.frombuffer(row.found.counts, np.float32)) for row in sample]
-    return train([(buckets, counts / max(counts.sum(), 1)) for buckets, counts in counted], [row.lang for row in sample])
+    return train([row.found for row in sample], [row.lang for row in sample])
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
