@@ -109,3 +109,14 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     rows = group_near_copies(docs).collect()
     assert sorted((r.component_id is None, r.component_id or 0) for r in rows) == [(False, 7)] * 3 + [(True, 0)] * 2
     assert group_near_copies(docs.limit(0)).count() == 0
+
+
+def test_the_index_of_a_document_stays_small_in_a_large_corpus():
+    begins, limit = bands_up_to(1500), Fraction(4, 5)
+    values = np.unique(np.random.default_rng(4).integers(0, 2**64, 500, dtype=np.uint64))
+
+    def entries(documents: int) -> int:
+        plans = [allocate(a, b, limit, 1 + documents // 10) for a, b in zip(begins, begins[1:])]
+        return len(index_entries(values, begins, plans, limit))
+
+    assert entries(10_000_000) <= 1.1 * entries(50_000)

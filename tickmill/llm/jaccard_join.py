@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmill.llm.components import connected_components
-from tickmill.llm.steps import numbered, written
+from tickmill.llm.steps import numbered, written, written_in_parts
 from tickmill.llm.words import mix, shingle_sets, slices
 from tickmill.session import new_run_dir
 
@@ -36,6 +36,9 @@ from tickmill.session import new_run_dir
 BAND = 1.5
 #: Chance that one shingle of a set is also in another, unrelated set, for estimating costs.
 SHARED = 0.02
+#: Sets in a band beyond which its plan stays the same. With more sets, the index would take several times the disk of
+#: the texts to spare comparisons of sketches, which take none.
+MOST_SETS = 25_000
 #: Apart from the first entries: those of clustered sets, and those of their single shingles.
 CLUSTERED, SINGLES = 1 << 20, 1 << 21
 #: Longs in the sketch of a set: for each of 1024 parts of the universe, whether it has an odd number of shingles.
@@ -60,8 +63,10 @@ def largest_difference(size: int, below: int, similarity: Fraction) -> int:
 def allocate(begin: int, below: int, similarity: Fraction, sets: int) -> tuple[int, bool]:
     """Number of segments of a band, and whether they are indexed with one-deletion neighbourhoods.
 
-    The cost of a set is its index entries plus the unrelated sets it will meet among ``sets``.
+    The cost of a set is its index entries plus the unrelated sets it will meet among ``sets``, of which at most
+    ``MOST_SETS`` count, so that the index grows no faster than the corpus.
     """
+    sets = min(sets, MOST_SETS)
     size = (begin + below) / 2
     needed = largest_difference(below - 1, below, similarity) + 1
     plain, double = int((below - 1) / 3.1) + 3, int(needed * 0.55) + 2
@@ -194,13 +199,13 @@ def _groups(rows: DataFrame, root: str, similarity: float, words: int) -> DataFr
 
     # Sets that meet: all entries shared by different nodes.
     entry = Window.partitionBy("entry")
-    met = (
-        indexed.where("entries is not null")
-        .select("node", F.explode("entries").alias("entry"))
-        .withColumns({"low": F.min("node").over(entry), "high": F.max("node").over(entry)})
-        .where("low < high")
-    )
-    met = written(met.select("entry", "node", "low"), f"{root}/met")
+    entries = indexed.where("entries is not null").select("node", F.explode("entries").alias("entry"))
+
+    def meeting(part: DataFrame) -> DataFrame:
+        ends = part.withColumns({"low": F.min("node").over(entry), "high": F.max("node").over(entry)})
+        return ends.where("low < high").select("entry", "node", "low")
+
+    met = written_in_parts(entries, "entry", meeting, f"{root}/met")
 
     # Nodes that meet others, each with one row that has its text.
     nodes = written(
@@ -220,10 +225,14 @@ def _groups(rows: DataFrame, root: str, similarity: float, words: int) -> DataFr
     def sets_of(pairs: DataFrame, name: str) -> DataFrame:
         """The shingles of all nodes in ``pairs``."""
         needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        # The same plan at every size: the list of nodes grows with the corpus and must not be broadcast.
-        chosen = nodes.join(needed, "node").select("node", "row_no").hint("merge")
-        texts = rows.select("row_no", "text").join(chosen, "row_no")
-        return written(texts.select("node", "text").mapInArrow(shingles, "node long, shingles array<long>"), f"{root}/{name}")
+        chosen = written(nodes.join(needed, "node").select("node", "row_no"), f"{root}/{name}-nodes")
+
+        def sets(part: DataFrame) -> DataFrame:
+            # The same plan at every size: the list of nodes grows with the corpus and must not be broadcast.
+            texts = part.join(chosen.hint("merge"), "row_no").select("node", "text")
+            return texts.mapInArrow(shingles, "node long, shingles array<long>")
+
+        return written_in_parts(rows.select("row_no", "text"), "row_no", sets, f"{root}/{name}")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
