@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import random
 import re
 from fractions import Fraction
@@ -120,3 +121,10 @@ def test_the_index_of_a_document_stays_small_in_a_large_corpus():
         return len(index_entries(values, begins, plans, limit))
 
     assert entries(10_000_000) <= 1.1 * entries(50_000)
+
+
+def test_finished_steps_are_removed_before_the_kept_rows_are_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "new_run_dir", lambda _, name: f"{scratch}/{name}")
+    kept = drop_near_copies(spark.createDataFrame([(1, "a b"), (2, "a b"), (3, "c")], "doc_id long, text string"))
+    assert sorted(os.listdir(f"{scratch}/near-copies")) == ["kept", "rows"]
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmill.llm.components import connected_components
-from tickmill.llm.steps import numbered, written, written_in_parts
+from tickmill.llm.steps import numbered, remove_steps, written, written_in_parts
 from tickmill.llm.words import mix, shingle_sets, slices
 from tickmill.session import new_run_dir
 
@@ -286,6 +286,7 @@ def drop_near_copies(docs: DataFrame, similarity: float = 0.8, words: int = 5) -
     """Keep one row of each group of near-duplicate ``docs``, with all columns; see ``group_near_copies``."""
     root = new_run_dir(docs.sparkSession, "near-copies")
     rows = numbered(docs, f"{root}/rows", "_row_no")
-    groups = _groups(rows.select("doc_id", "text", F.col("_row_no").alias("row_no")), root, similarity, words)
-    kept = groups.where("kept").select(F.col("row_no").alias("_row_no"))
+    groups = _groups(rows.select("doc_id", "text", F.col("_row_no").alias("row_no")), f"{root}/steps", similarity, words)
+    kept = written(groups.where("kept").select(F.col("row_no").alias("_row_no")), f"{root}/kept")
+    remove_steps(rows, f"{root}/steps")
     return rows.join(kept, "_row_no", "left_semi").drop("_row_no")
