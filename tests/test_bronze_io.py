@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import json
 import os
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from tests.conftest import scale_dir
 from tickmill.operators.dedupe import dedupe_first
 from tickmill.plans import landing, silver
 from tickmill.sources import bronze
+from tickmill.sources.parsing import is_object, object_keys
 from tickmill.sources.silver import Lakehouse, seed_silver
 from tickmill.sources.tables import read_table
 
@@ -113,3 +114,34 @@ def test_lines_of_a_log_in_plain_day_folders(spark, scratch):
         file.write("{}\n\n{}\n")
     rows = bronze.dated_lines(spark, scratch, "binance").collect()
     assert sorted(map(tuple, rows)) == [("binance/2026-03-02/06.jsonl", line) for line in ("", "{}", "{}")]
+
+
+def test_a_batch_cut_from_a_table_in_order_of_receipt_is_spread_over_the_cores(spark, scratch, monkeypatch):
+    files = 2 * spark.sparkContext.defaultParallelism
+    messages = spark.range(0, 1000 * files, 1, files).selectExpr("id AS recv_seq", "timestamp_seconds(id) AS ingested_at", "'{}' AS value")
+    messages.write.parquet(f"{scratch}/trade_frames.parquet")
+    messages.withColumnRenamed("recv_seq", "poll_id").write.parquet(f"{scratch}/quote_bodies.parquet")
+    spark.createDataFrame([], "source string, symbol string, active boolean").write.parquet(f"{scratch}/watchlist.parquet")
+    batches = []
+
+    def land(session, batch, *rest):
+        batches.append([r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect()])
+
+    monkeypatch.setattr(landing, "land_trades", land)
+    monkeypatch.setattr(landing, "land_quotes", land)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")  # one task for each file
+    try:
+        landing.incremental_landing(spark, scratch, (datetime(1970, 1, 1, 0, 16, 40, tzinfo=timezone.utc),))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [sum(sizes) for sizes in batches] == [1000, 1000, 1000 * (files - 1), 1000 * (files - 1)]
+    assert all(max(sizes) < 0.6 * sum(sizes) for sizes in batches)
+
+
+def test_one_object_and_nothing_more(spark):
+    # Texts made up for the test, many of them broken on purpose.
+    one = ["{}", ' {"a": [{"b": 1} ]}\n', '{"a": "}]"}', '{"a": {"b": [{}]}}']
+    other = ["{}]", "{} ] ", "{}][", "{}]}", "{}}", "{},{}", '{},"b":{}', "{}{}", "[{}]", "[]", "1", '"{}"', "", " ", "{", '{"a": [{}]', None]
+    table = spark.createDataFrame([(text,) for text in one + other], "text string")
+    found = table.select("text", is_object(F.col("text")).alias("is"), object_keys(F.col("text")).isNotNull().alias("keys")).collect()
+    assert [(r.text, r["is"], r["keys"]) for r in found] == [(text, text in one, text in one) for text in one + other]

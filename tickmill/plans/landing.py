@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
+from operator import xor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from tickmill.sources.feeds import (
 )
 from tickmill.sources.ledger import not_in_ledger
 from tickmill.sources.silver import Lakehouse
-from tickmill.sources.tables import read_table
+from tickmill.sources.tables import dealt, read_table
 
 
 def _with_trade_columns(classified: DataFrame) -> DataFrame:
@@ -65,11 +67,11 @@ def _stage(spark: SparkSession, parsed: DataFrame, name: str) -> tuple[DataFrame
 
 
 def _record_rejections(spark: SparkSession, staged: DataFrame, root: str, source: str, batch: str | None) -> dict[str, int]:
-    counts = staged.where(F.col("status") != "ok").groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
-    rejected = {r.status: int(r.messages) for r in counts.collect()}
+    content = F.bit_xor(F.xxhash64(*staged.columns)).alias("content")
+    found = staged.groupBy("status").agg(F.count(F.lit(1)).alias("messages"), content).collect()
+    rejected = {r.status: int(r.messages) for r in found if r.status != "ok"}
     # Without a name, a batch is known by its messages, so that one landed again counts once.
-    messages, content = staged.agg(F.count("*"), F.bit_xor(F.xxhash64(*staged.columns))).first()
-    batch = batch or f"{messages}-{content}"
+    batch = batch or f"{sum(r.messages for r in found)}-{reduce(xor, (r.content for r in found), 0)}"
     record_rejected(spark, root, [(source, batch, status, n) for status, n in sorted(rejected.items())])
     return rejected
 
@@ -171,17 +173,27 @@ def land_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 LANDING_CUTS = (datetime(2026, 3, 7, 12, 30, tzinfo=timezone.utc), datetime(2026, 3, 12, 18, 30, tzinfo=timezone.utc))
 
 
+def _received(messages: DataFrame, number: str, cuts: tuple[datetime, ...]) -> list[DataFrame]:
+    """The messages in batches cut by time of receipt, each dealt out evenly by their receipt ``number``.
+
+    Messages without a time of receipt come last, as in one landing of everything.
+    """
+    at, bounds = F.col("ingested_at"), sorted(cuts)
+    since = [F.lit(True), *[at >= F.lit(cut) for cut in bounds]]
+    since[-1] = since[-1] | at.isNull()
+    until = [*[at < F.lit(cut) for cut in bounds], F.lit(True)]
+    return [dealt(messages.where(start & end), number, "ingested_at") for start, end in zip(since, until)]
+
+
 def incremental_landing(spark: SparkSession, data_dir: str, cuts: tuple[datetime, ...] = LANDING_CUTS) -> DataFrame:
     """Land both feeds in successive runs, cut by time of receipt; no key lands twice over all runs."""
     lake = Lakehouse.fresh(prepare(spark), "incremental")
     root = lake.bronze_root
     frames, bodies = read_table(spark, data_dir, "trade_frames"), read_table(spark, data_dir, "quote_bodies")
     watchlist = read_table(spark, data_dir, "watchlist")
-    # Messages without a time of receipt come last, as in one landing of everything.
-    run = sum((F.coalesce(F.col("ingested_at") >= F.lit(cut), F.lit(True)).cast("int") for cut in cuts), F.lit(0))
-    for number in range(len(cuts) + 1):
-        land_trades(spark, frames.where(run == number), watchlist, root)
-        land_quotes(spark, bodies.where(run == number), root)
+    for new_frames, new_bodies in zip(_received(frames, "recv_seq", cuts), _received(bodies, "poll_id", cuts)):
+        land_trades(spark, new_frames, watchlist, root)
+        land_quotes(spark, new_bodies, root)
     trades = landed_trades(spark, root).withColumn("source", F.lit("binance"))
     quotes = landed_quotes(spark, root).withColumn("source", F.lit("alphavantage"))
     columns = ["source", "ingest_date", "ingest_hour", "ingested_at", *dict.fromkeys(TRADE_PAYLOAD + QUOTE_PAYLOAD)]

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from tickmill.functions.instants import ingest_date_text, ingest_hour_text, iso_instant_text
 from tickmill.functions.text import strip_space
-from tickmill.sources.parsing import evaluate_once, object_keys
+from tickmill.sources.parsing import evaluate_once, is_object
 
 
 def _fields(*pairs) -> StructType:
@@ -195,7 +195,7 @@ def is_blank(line: Column) -> Column:
 
 def is_json_object(line: Column) -> Column:
     """The text is a JSON object (anything else, invalid text included, is not)."""
-    return object_keys(line).isNotNull()
+    return is_object(line)
 
 
 def path_source(file_path: Column) -> Column:
