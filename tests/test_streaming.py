@@ -6,6 +6,8 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from tickmill.operators.dedupe import TRADE_KEY
 from tickmill.plans.landing import landed_trades
 from tickmill.sources.bronze import rejected_messages
@@ -142,3 +144,19 @@ def test_first_arrival_wins_whatever_the_file_order_and_old_files_land(spark):
             os.utime(os.path.join(folder, name), (1_600_000_000, 1_600_000_000))
     drop([90])
     assert land() == [("57.1250", "1"), ("58.0000", "70")]
+
+
+def test_messages_of_one_file_are_parsed_by_many_tasks(spark, monkeypatch):
+    shares = []
+
+    def sizes(messages):
+        counts = [r["count"] for r in messages.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(counts) / sum(counts))
+
+    for name in ("with_trade_status", "with_quote_status"):
+        parse = getattr(landing, name)
+        monkeypatch.setattr(landing, name, lambda messages, parse=parse: sizes(messages) or parse(messages))
+    frames = spark.range(2000).selectExpr("id AS recv_seq", "timestamp_seconds(id) AS ingested_at", "'{}' AS value").coalesce(1)
+    landing.trade_landing_plan(frames, _watchlist(spark, "BTCUSDT"))
+    landing.quote_landing_plan(frames.withColumnRenamed("recv_seq", "poll_id"))
+    assert len(shares) == 2 and max(shares) < 0.6

@@ -1,9 +1,10 @@
 """Continuous landing of feed messages in the Bronze log.
 
-The streaming plan validates and parses messages and keeps one row of state per key: its earliest arrival. Rejected
-messages take part as one key per status, whose message count is their total so far. ``foreachBatch`` records these
-totals and appends new keys to Bronze. It first looks for them in every ingest hour in which a message of the key
-has come in, so a retried batch or an earlier message that turns up late lands nothing twice.
+The streaming plan deals messages out evenly, whatever files they come in. It validates and parses them and keeps
+one row of state per key: its earliest arrival. Rejected messages take part as one key per status, whose message count
+is their total so far. ``foreachBatch`` records these totals and appends new keys to Bronze. It first looks for them in
+every ingest hour in which a message of the key has come in, so a retried batch or an earlier message that turns up
+late lands nothing twice.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from tickmill.sources.bronze import (
     write_bronze,
 )
 from tickmill.sources.feeds import quote_columns, trade_columns, watched_symbols, with_quote_status, with_trade_status
+from tickmill.sources.tables import dealt
 from tickmill.streaming.dedupe import first_arrivals
 from tickmill.streaming.sources import state_partitions
 
@@ -40,7 +42,8 @@ def _arrivals(parsed: DataFrame, key: list[str], arrival: list[str]) -> DataFram
 
 def trade_landing_plan(frames: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Streaming plan of trades to land: watched and first of their key, with the rejected frames per status."""
-    parsed = with_trade_status(frames).select("status", "recv_seq", "ingested_at", *trade_columns())
+    even = dealt(frames, "recv_seq", "ingested_at")
+    parsed = with_trade_status(even).select("status", "recv_seq", "ingested_at", *trade_columns())
     on_list = normalise_symbol(F.col("symbol")) == F.col("_watch")
     listed = parsed.join(watched_symbols(watchlist, "binance"), on_list, "left")
     return _arrivals(listed.where(~_ok() | F.col("_watch").isNotNull()).drop("_watch"), TRADE_KEY, ["ingested_at", "recv_seq"])
@@ -48,7 +51,8 @@ def trade_landing_plan(frames: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def quote_landing_plan(bodies: DataFrame) -> DataFrame:
     """Streaming plan of quotes to land: first of their key, with the rejected responses per status."""
-    parsed = with_quote_status(bodies).select("status", "poll_id", "ingested_at", *quote_columns())
+    even = dealt(bodies, "poll_id", "ingested_at")
+    parsed = with_quote_status(even).select("status", "poll_id", "ingested_at", *quote_columns())
     return _arrivals(parsed, QUOTE_KEY, ["ingested_at", "poll_id"])
 
 
